@@ -76,7 +76,7 @@ def month_start(c: str | Column) -> Column:
 def month_name(period: str | Column) -> Column:
     """French month name of a date; NULL for a NULL date."""
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])
-    return F.element_at(names, F.month(col(period)))
+    return F.when(col(period).isNotNull(), F.element_at(names, F.month(col(period))))
 
 
 def period_columns(period: str | Column) -> list[Column]:

@@ -50,7 +50,23 @@ def normalize_name(text: str | None) -> str | None:
     return folded or None
 
 
-@F.pandas_udf(T.StringType())
-def normalized_name(names: pd.Series) -> pd.Series:
-    """Vectorized ``normalize_name`` over an Arrow batch of names."""
-    return names.map(lambda v: None if v is None or v is pd.NA else normalize_name(v))
+def _normalizer():
+    # Built inside a function so that the batch function travels to the Python
+    # workers by value and needs nothing from this package there.
+    def normalize_batch(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        def one(value):
+            if not isinstance(value, str):
+                return None
+            folded = " ".join(ud.normalize("NFC", value).split()).lower()
+            return folded or None
+
+        return names.map(one)
+
+    return F.pandas_udf(normalize_batch, T.StringType())
+
+
+def normalized_name(column):
+    """Vectorized ``normalize_name`` of a string column, evaluated on Arrow batches."""
+    return _normalizer()(column)

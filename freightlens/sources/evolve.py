@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,16 @@ def evolve_schema(batches: list[DataFrame], schema: T.StructType | None = None)
         for f in schema.fields])
 
 
+def read_batches(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """Read Parquet batches of one table, each with the columns it was written with.
+
+    Every batch keeps its own stored schema; ``evolve_schema`` then widens
+    them to ``schema``, so batches from before a column was added read NULL
+    in it.
+    """
+    return evolve_schema([spark.read.parquet(p) for p in paths], schema)
+
+
 def apply_date_defaults(df: DataFrame, column: str, as_of: dt.date,
                         schema: T.StructType | None = None) -> DataFrame:
     """Give an absent date column its declared default, the load date ``as_of``.
