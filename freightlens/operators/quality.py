@@ -192,9 +192,16 @@ def violating_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     length_rows = []
     for name in SCHEMAS:
         df = tables[name]
-        for column, limit in declared_lengths(name).items():
-            length_rows.append(tagged(df.where(F.length(F.col(column)) > limit), "length", name,
-                                      column))
+        limits = declared_lengths(name)
+        # One scan per table: each row lists the columns it overflows, and is
+        # repeated once per such column.
+        too_long = F.filter(F.array(*[F.when(F.length(F.col(c)) > n, F.lit(c))
+                                      for c, n in limits.items()]), lambda c: c.isNotNull())
+        flagged = (df.select(_row_json(df).alias("row"), too_long.alias("_cols"))
+                   .where(F.size("_cols") > 0))
+        length_rows.append(flagged.select(F.lit("length").alias("check"),
+                                          F.lit(name).alias("table_name"),
+                                          F.explode("_cols").alias("column_name"), "row"))
     return {"key": _union(key_rows), "unique": _union(unique_rows),
             "reference": _union(reference_rows), "enum": _union(enum_rows),
             "length": _union(length_rows)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def build_reports(t: FreightTables) -> dict[str, Callable[[dict[str, DataFrame]]
     }
 
 
-def publish_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+def publish_reports(spark: SparkSession, base_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Build the main reports, write each under one folder and register it by name.
 
     Each report is written in overwrite mode to its own folder and registered
@@ -75,11 +76,22 @@ def publish_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     t = FreightTables(spark, base_dir)
     builders = build_reports(t)
     published: dict[str, DataFrame] = {}
-    counts = []
-    for name in PUBLISHED_REPORTS:
+
+    def publish(name: str) -> None:
         path = result_path(spark, base_dir, f"published/{name}")
         builders[name](published).write.mode("overwrite").parquet(path)
         published[name] = spark.read.parquet(path)
+
+    # Reports that read only raw tables are independent Spark jobs; submitting
+    # them together lets the scheduler fill the cluster with several of them.
+    # The cash chain reads the written shipment costs, so it runs after them.
+    first = [name for name in PUBLISHED_REPORTS if name != "cash_on_hand"]
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        for future in [pool.submit(publish, name) for name in first]:
+            future.result()
+    publish("cash_on_hand")
+    counts = []
+    for name in PUBLISHED_REPORTS:
         published[name].createOrReplaceTempView(name)
         counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("report_name"), "row_count"))
