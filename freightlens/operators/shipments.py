@@ -109,19 +109,11 @@ def _unassigned_parcel_row(shipments: DataFrame, destinations: DataFrame,
             .where(F.col("_rows") > 0).drop("_rows"))
 
 
-def _rounded_shipment_rows(shipments: DataFrame, receptions: DataFrame,
-                           destinations: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Shipment rows and the unassigned row, with rounded parcel measures."""
-    per_shipment = parcel_totals(distinct_parcels(parcels), "shipment_id")
-    names = destinations.select("destination_id", "destination_name")
-    tracked = join_dimension(shipments_received(shipments, receptions), names, "destination_id")
-    shipped = (tracked.join(per_shipment, "shipment_id", "left")
-               .select("shipment_id", "ship_date", "status",
-                       reception_text("reception_date", PENDING).alias("reception_text"),
-                       "parcel_count", "label", "destination_name", "total_weight", "freight"))
-    unassigned = (_unassigned_parcel_row(shipments, destinations, per_shipment)
-                  .withColumn("reception_text", F.lit(PENDING_UNASSIGNED)))
-    rows = shipped.unionByName(unassigned, allowMissingColumns=True)
+ROUNDED_COLUMNS = ("shipment_id", "ship_date", "status", "reception_text", "parcel_count", "label",
+                   "destination_name", "total_weight", "freight")
+
+
+def _rounded(rows: DataFrame) -> DataFrame:
     return rows.select("shipment_id", "ship_date", "status", "reception_text",
                        zero("parcel_count").cast("bigint").alias("parcel_count"),
                        "label", "destination_name",
@@ -129,6 +121,51 @@ def _rounded_shipment_rows(shipments: DataFrame, receptions: DataFrame,
                        dec(zero(round2("freight")), 38, 2).alias("freight"))
 
 
+def rounded_shipment_rows(received: DataFrame, destinations: DataFrame,
+                          per_shipment: DataFrame) -> DataFrame:
+    """Rows of the given shipments with rounded parcel measures, zero-filled.
+
+    ``received`` holds shipments with their first ``reception_date`` and
+    ``status``; ``per_shipment`` holds unrounded parcel totals per shipment.
+    """
+    names = destinations.select("destination_id", "destination_name")
+    tracked = join_dimension(received, names, "destination_id")
+    return _rounded(tracked.join(per_shipment, "shipment_id", "left")
+                    .withColumn("reception_text", reception_text("reception_date", PENDING)))
+
+
+def rounded_unassigned_row(shipments: DataFrame, destinations: DataFrame,
+                           per_shipment: DataFrame) -> DataFrame:
+    """The rounded row gathering the parcels of no shipment, when there is one."""
+    row = (_unassigned_parcel_row(shipments, destinations, per_shipment)
+           .withColumn("reception_text", F.lit(PENDING_UNASSIGNED)))
+    empty = shipments.select(*[F.lit(None).cast(t).alias(c) for c, t in (
+        ("shipment_id", "string"), ("ship_date", "timestamp_ntz"), ("status", "string"),
+        ("label", "string"), ("destination_name", "string"))]).limit(0)
+    return _rounded(row.unionByName(empty, allowMissingColumns=True))
+
+
+def with_other_costs(rows: DataFrame, other_costs: DataFrame) -> DataFrame:
+    """Add rounded, zero-filled other costs and the total cost to rounded shipment rows.
+
+    NULL keys never match, so the unassigned row keeps NULL in both.
+    """
+    joined = rows.join(other_costs, "shipment_id", "left")
+    other = F.when(F.col("shipment_id").isNotNull(), dec(zero(round2("other_costs")), 38, 2))
+    return (joined.withColumn("other_costs", other)
+            .withColumn("total_cost", dec(F.col("freight") + F.col("other_costs"), 38, 2))
+            .select(*ROUNDED_COLUMNS, "other_costs", "total_cost"))
+
+
+def _rounded_shipment_rows(shipments: DataFrame, receptions: DataFrame,
+                           destinations: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Shipment rows and the unassigned row, with rounded parcel measures."""
+    per_shipment = parcel_totals(distinct_parcels(parcels), "shipment_id")
+    shipped = rounded_shipment_rows(shipments_received(shipments, receptions), destinations,
+                                    per_shipment)
+    return shipped.unionByName(rounded_unassigned_row(shipments, destinations, per_shipment))
+
+
 def shipment_totals(shipments: DataFrame, receptions: DataFrame, destinations: DataFrame,
                     parcels: DataFrame) -> DataFrame:
     """Per shipment: parcel count, weight and freight rounded to cents, zero-filled.
@@ -149,14 +186,7 @@ def shipment_cost(shipments: DataFrame, receptions: DataFrame, destinations: Dat
     NULL ``other_costs`` and ``total_cost``.
     """
     rows = _rounded_shipment_rows(shipments, receptions, destinations, parcels)
-    costs = shipment_other_costs(expenses)
-    joined = rows.join(costs, "shipment_id", "left")
-    other = F.when(F.col("shipment_id").isNotNull(), dec(zero(round2("other_costs")), 38, 2))
-    return (joined.withColumn("other_costs", other)
-            .withColumn("total_cost", dec(F.col("freight") + F.col("other_costs"), 38, 2))
-            .select("shipment_id", "ship_date", "status", "reception_text", "parcel_count",
-                    "label", "destination_name", "total_weight", "freight", "other_costs",
-                    "total_cost"))
+    return with_other_costs(rows, shipment_other_costs(expenses))
 
 
 def shipment_expenses(expenses: DataFrame) -> DataFrame:
