@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import dec, month_start
-from .common import distinct_parcels, exact_quantile_positions
+from .common import distinct_parcels, exact_quantile_positions, exact_quantiles
 from .shipments import received_transit_days
 
 
@@ -102,7 +102,8 @@ def expense_outliers(expenses: DataFrame, min_group: int = 5, threshold: float =
     ``|amount - m|``; with an even count the median is the mean of the two
     middle values. An expense is flagged when ``d > 0`` and
     ``|amount - m| / d`` exceeds ``threshold``, in groups of at least
-    ``min_group`` expenses. Medians are exact, found on value histograms.
+    ``min_group`` expenses. Medians are exact: a quantile sketch brackets them
+and only the rows inside the bracket are ranked.
     """
     rows = expenses.where(F.col("amount").isNotNull()).select(
         "expense_id", "description", "amount",
@@ -110,13 +111,13 @@ def expense_outliers(expenses: DataFrame, min_group: int = 5, threshold: float =
         F.col("description").isNull().alias("_gn"))
     group = ["_g", "_gn"]
     n = F.col("n")
-    mid = {"lo": F.floor((n + 1) / 2), "hi": F.floor(n / 2) + 1}
-    centre = (exact_quantile_positions(rows, group, "amount", mid)
+    mid = {"lo": (0.5, F.floor((n + 1) / 2)), "hi": (0.5, F.floor(n / 2) + 1)}
+    centre = (exact_quantiles(rows, group, "amount", mid)
               .where(F.col("n") >= min_group)
               .select(*group, ((F.col("lo") + F.col("hi")) / 2).alias("m")))
     spread_rows = rows.join(centre, group, "inner").withColumn(
         "dev", F.abs(F.col("amount") - F.col("m")))
-    spread = (exact_quantile_positions(spread_rows, group, "dev", mid)
+    spread = (exact_quantiles(spread_rows, group, "dev", mid)
               .select(*group, ((F.col("lo") + F.col("hi")) / 2).alias("d")))
     scored = spread_rows.join(spread, group, "inner").where(F.col("d") > 0)
     score = (F.col("dev") / F.col("d")).cast("double")

@@ -12,19 +12,36 @@ from ..functions.expressions import charge
 MAX_BROADCAST_ROWS = 200_000
 
 
+DISTINCT_MARK = "freightlens.distinct"
+
+
+def mark_distinct(df: DataFrame, key: str) -> DataFrame:
+    """Record in the schema that ``df`` holds each ``key`` once, so later steps skip deduplication."""
+    return df.withColumn(key, F.col(key).alias(key, metadata={DISTINCT_MARK: True}))
+
+
+def _is_marked(df: DataFrame, key: str) -> bool:
+    return bool(df.schema[key].metadata.get(DISTINCT_MARK))
+
+
 def distinct_parcels(parcels: DataFrame) -> DataFrame:
     """Parcels with re-sent copies removed.
 
     A repeated ``parcel_id`` is always an exact copy of the whole row, so
     deduplicating on the id alone is the same as on the whole row and hashes
     one column instead of six. The shuffle is by ``parcel_id``, which is
-    uniform even when one client owns a large share of the parcels.
+    uniform even when one client owns a large share of the parcels. Parcels
+    already marked distinct (``mark_distinct``) are returned as they are.
     """
+    if _is_marked(parcels, "parcel_id"):
+        return parcels
     return parcels.dropDuplicates(["parcel_id"])
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
     """Weight-billed payments with re-sent copies removed (see ``distinct_parcels``)."""
+    if _is_marked(payments, "payment_id"):
+        return payments
     return payments.dropDuplicates(["payment_id"])
 
 
@@ -88,3 +105,69 @@ def exact_quantile_positions(values: DataFrame, group_cols: list[str], value_col
         hit = (F.col("_cum") - F.col("_c") < rank) & (F.col("_cum") >= rank)
         picks.append(F.max(F.when(hit, F.col(value_col))).alias(name))
     return hist.groupBy(*group_cols).agg(F.max("n").alias("n"), *picks)
+
+
+def join_hot_keys_apart(facts: DataFrame, dimension: DataFrame, key: str,
+                        share: float = 0.01, counted: DataFrame | None = None) -> DataFrame:
+    """Inner join of facts to a dimension with the hottest keys joined by broadcast.
+
+    Fact keys are counted (the count combines map-side; ``counted`` may give a
+    cheaper frame with the same keys, such as the rows before deduplication).
+    A key holding at least ``share`` of the rows is hot; there are at most
+    ``1 / share`` hot keys, so their dimension rows are a bounded broadcast.
+    The hot keys' fact rows join those rows where they are, without a shuffle,
+    and never gather in one task; all other rows take the ordinary shuffled
+    join.
+    """
+    source = facts if counted is None else counted
+    per_key = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = per_key.agg(F.sum("_n")).first()[0] or 0
+    hot = [r[key] for r in per_key.where(F.col("_n") >= F.lit(share * total)).select(key).collect()]
+    if not hot:
+        return facts.join(dimension, key, "inner")
+    is_hot = F.col(key).isin(hot)
+    hot_rows = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, "inner")
+    other_rows = facts.where(~is_hot).join(dimension.where(~is_hot), key, "inner")
+    return hot_rows.unionByName(other_rows)
+
+
+def exact_quantiles(values: DataFrame, group_cols: list[str], value_col: str,
+                    targets: dict[str, tuple[float, Column]], accuracy: int = 1000) -> DataFrame:
+    """Exact order statistics per group for values with many distinct values.
+
+    ``targets`` maps an output name to ``(q, rank)``: the fraction the rank is
+    near and the 1-based rank as an expression of the group size ``n``. A
+    mergeable ``percentile_approx`` sketch first brackets each target: its rank
+    error is at most ``n / accuracy``, so the values at ``q -+ 3 / accuracy``
+    enclose the wanted one in groups of more than ``3 * accuracy`` rows. Only
+    rows inside the bracket are ranked, offset by the exact count of rows below
+    it; smaller groups are ranked whole. No task ever sorts a large group.
+    Returns the group columns, ``n`` and one column per target.
+    """
+    margin = 3.0 / accuracy
+    small = 3 * accuracy
+    fractions = []
+    for q, _ in targets.values():
+        fractions += [max(q - margin, 0.0), min(q + margin, 1.0)]
+    stats = (values.groupBy(*group_cols)
+             .agg(F.count(F.lit(1)).alias("n"),
+                  F.percentile_approx(value_col, fractions, accuracy).alias("_b")))
+    result = stats.select(*group_cols, "n")
+    for i, (name, (_, rank)) in enumerate(targets.items()):
+        bounds = stats.select(*group_cols, "n", F.col("_b")[2 * i].alias("_lo"),
+                              F.col("_b")[2 * i + 1].alias("_hi"))
+        rows = values.join(bounds, group_cols, "inner")
+        whole = F.col("n") <= small
+        inside = whole | ((F.col(value_col) >= F.col("_lo")) & (F.col(value_col) <= F.col("_hi")))
+        below = (rows.where(~whole & (F.col(value_col) < F.col("_lo")))
+                 .groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_below")))
+        hist = (rows.where(inside).groupBy(*group_cols, value_col)
+                .agg(F.count(F.lit(1)).alias("_c"), F.max("n").alias("n")))
+        ordered = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        ranked = (hist.join(below, group_cols, "left")
+                  .withColumn("_cum", F.sum("_c").over(ordered) + F.coalesce("_below", F.lit(0))))
+        hit = (F.col("_cum") - F.col("_c") < rank) & (F.col("_cum") >= rank)
+        picked = ranked.groupBy(*group_cols).agg(F.max(F.when(hit, F.col(value_col))).alias(name))
+        result = result.join(picked, group_cols, "left")
+    return result

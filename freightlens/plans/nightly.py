@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import accounts, containers, maintenance, shipments, treasury
+from ..operators.common import distinct_parcels, distinct_payments, mark_distinct
+from ..session import ensure_checkpoint_dir
 from ..sources import loader
 from ..sources.tables import FreightTables
 from .output import result_path, write_result
@@ -73,7 +75,15 @@ def publish_reports(spark: SparkSession, base_dir: str, parallel_jobs: int = 4)
     rerun from the start and leaves the same outputs. Returns one row per
     report with its row count.
     """
-    t = FreightTables(spark, base_dir)
+    raw = FreightTables(spark, base_dir)
+    # Four reports read parcels and payments without re-sent copies. The copies
+    # are dropped once, the result is written to the reliable checkpoint folder
+    # and marked distinct, so no report shuffles the largest table again for it.
+    ensure_checkpoint_dir(spark)
+    t = raw.replace(
+        parcels=mark_distinct(distinct_parcels(raw.parcels), "parcel_id").checkpoint(eager=True),
+        payments=mark_distinct(distinct_payments(raw.payments), "payment_id")
+        .checkpoint(eager=True))
     builders = build_reports(t)
     published: dict[str, DataFrame] = {}
 

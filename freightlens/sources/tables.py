@@ -105,3 +105,9 @@ class FreightTables:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def replace(self, **frames: DataFrame) -> "FreightTables":
+        """The same tables with some replaced, for instance by already cleaned versions."""
+        other = FreightTables(self.spark, self.base_dir)
+        other._cache = {**self._cache, **frames}
+        return other

@@ -129,7 +129,8 @@ def test_duplicate_candidates_match_a_plain_python_grouping(spark):
     # Made-up names: the same person typed with other case, spacing and accent encodings.
     names = [("C1", "Jean  Dupont"), ("C2", " jean dupont"), ("C3", "René Kabila"),
              ("C4", "RENÉ KABILA"), ("C5", "Rene Kabila"), ("C6", None), ("C7", "   "),
-             ("C8", "Amina\tBakari"), ("C9", "amina bakari "), ("C0", "Solo")]
+             ("C8", "Amina\tBakari"), ("C9", "amina bakari "), ("C0", "Solo"),
+             ("CA", "Rene\u0301 kabila")]
     clients = spark.createDataFrame(names, "client_id string, client_name string")
     got = {r["normalized_name"]: (r["client_count"], list(r["client_ids"]))
            for r in quality.client_duplicate_candidates(clients).collect()}
@@ -140,7 +141,7 @@ def test_duplicate_candidates_match_a_plain_python_grouping(spark):
             groups.setdefault(key, []).append(cid)
     want = {k: (len(v), sorted(v)) for k, v in groups.items() if len(v) > 1}
     assert got == want
-    assert unicodedata.normalize("NFC", "rené kabila") in got
+    assert got[unicodedata.normalize("NFC", "rené kabila")][1] == ["C3", "C4", "CA"]
 
 
 @pytest.mark.parametrize("prefix", [1, 2, 3, 10])
@@ -166,3 +167,38 @@ def test_results_do_not_depend_on_partitioning(spark):
                                           spread["payments"])
     assert normalized([tuple(r) for r in one.collect()]) == normalized(
         [tuple(r) for r in many.collect()])
+
+
+@pytest.mark.parametrize("accuracy", [10, 100])
+def test_bracketed_quantiles_equal_sorting(spark, accuracy):
+    from freightlens.operators.common import exact_quantiles
+
+    rng = __import__("random").Random(accuracy)
+    # One group holds most rows, with many repeated values; others are small.
+    rows = [("big", rng.randint(0, 400)) for _ in range(3000)]
+    rows += [("mid", rng.randint(-50, 50)) for _ in range(200)] + [("one", 7)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    n = F.col("n")
+    targets = {"lo": (0.5, F.floor((n + 1) / 2)), "hi": (0.5, F.floor(n / 2) + 1),
+               "p90": (0.9, F.floor((n * 9 + 9) / 10))}
+    got = {r["g"]: (r["n"], r["lo"], r["hi"], r["p90"])
+           for r in exact_quantiles(df, ["g"], "v", targets, accuracy).collect()}
+    for g in ("big", "mid", "one"):
+        values = sorted(v for k, v in rows if k == g)
+        size = len(values)
+        want = (size, values[(size + 1) // 2 - 1], values[size // 2],
+                values[(9 * size + 9) // 10 - 1])
+        assert got[g] == want
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from freightlens.operators.common import join_hot_keys_apart
+
+    facts = spark.createDataFrame([(f"f{i}", "hot" if i % 3 == 0 else f"k{i % 50}")
+                                   for i in range(900)] + [("fx", None)], "id string, key string")
+    dim = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(40)],
+                                "key string, name string")
+    split = join_hot_keys_apart(facts, dim, "key", share=0.2)
+    plain = facts.join(dim, "key", "inner")
+    assert normalized([tuple(r) for r in split.select("key", "id", "name").collect()]) == \
+        normalized([tuple(r) for r in plain.select("key", "id", "name").collect()])
