@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import dec, month_start
+from ..session import ensure_checkpoint_dir
 from .common import distinct_parcels, exact_quantile_positions, exact_quantiles
 from .shipments import received_transit_days
 
@@ -194,41 +195,66 @@ def transit_time_model(shipments: DataFrame, parcels: DataFrame, receptions: Dat
     return _predict_medians(train, test, candidates[best]).select("shipment_id", "predicted_days")
 
 
+def _month_add(d: dt.date, k: int) -> dt.date:
+    total = d.year * 12 + d.month - 1 + k
+    return dt.date(total // 12, total % 12 + 1, 1)
+
+
 def receipts_forecast(monthly_receipts: DataFrame, first: dt.date = dt.date(2025, 1, 1),
                       months: int = 6) -> DataFrame:
     """Forecast monthly receipts for ``months`` months from ``first`` from earlier months only.
 
-    Candidates are the same month a year earlier, that value scaled by the
-    year-on-year growth of the trailing twelve months, and the trailing
-    twelve-month mean scaled the same way. The candidate with the smallest
-    absolute error when forecasting the same months one year earlier, from the
-    data before them, is used. The series has one row per month, so the
-    fitting runs on at most a few hundred rows.
+    Candidates are the same month a year earlier (``seasonal``), that value
+    scaled by the year-on-year growth of the trailing twelve months
+    (``seasonal_growth``), and the trailing twelve-month mean scaled the same
+    way (``mean_growth``). Each is also computed as if forecasting the same
+    months one year earlier, from the data before them; the candidate with the
+    smallest absolute error there is used. Months are looked up through a small
+    grid of (origin, month offset) rows joined to the monthly series, so only
+    the series itself is aggregated and nothing is collected.
     """
-    series = (monthly_receipts.where(F.col("period").isNotNull() & (F.col("period") < F.lit(first)))
-              .select("period", F.coalesce(F.col("receipts"), F.lit(0)).cast("double")
-                      .alias("receipts")))
-    rows = {r["period"]: r["receipts"] for r in series.collect()}
-
-    def month_add(d: dt.date, k: int) -> dt.date:
-        total = d.year * 12 + d.month - 1 + k
-        return dt.date(total // 12, total % 12 + 1, 1)
-
-    def forecasts(origin: dt.date) -> dict[str, list[float]]:
-        last12 = [rows.get(month_add(origin, -k), 0.0) for k in range(1, 13)]
-        prev12 = [rows.get(month_add(origin, -k), 0.0) for k in range(13, 25)]
-        growth = (sum(last12) / sum(prev12)) if sum(prev12) > 0 else 1.0
-        same = [rows.get(month_add(origin, k - 12), 0.0) for k in range(months)]
-        mean12 = sum(last12) / 12.0
-        return {"seasonal": same, "seasonal_growth": [v * growth for v in same],
-                "mean_growth": [mean12 * growth for _ in range(months)]}
-
-    backtest_origin = month_add(first, -12)
-    actual = [rows.get(month_add(backtest_origin, k), 0.0) for k in range(months)]
-    scores = {name: sum(abs(a - b) for a, b in zip(values, actual))
-              for name, values in forecasts(backtest_origin).items()}
-    best = min(scores, key=scores.get)
-    chosen = forecasts(first)[best]
     spark = monthly_receipts.sparkSession
-    return spark.createDataFrame([(month_add(first, k), float(chosen[k])) for k in range(months)],
-                                 "period date, forecast_receipts double")
+    series = (monthly_receipts
+              .where(F.col("period").isNotNull() & (F.col("period") < F.lit(first)))
+              .select("period", F.coalesce(F.col("receipts"), F.lit(0)).cast("double")
+                      .alias("r")))
+    # The series (one row per month) is looked up several times; it is written
+    # once to the checkpoint folder instead of re-aggregating the payments.
+    ensure_checkpoint_dir(spark)
+    series = series.checkpoint(eager=True)
+    origins = {"forecast": first, "backtest": _month_add(first, -12)}
+    grid = []
+    for origin, start in origins.items():
+        grid += [(origin, "trailing", lag, _month_add(start, -lag)) for lag in range(1, 25)]
+        grid += [(origin, "same_month", k, _month_add(start, k - 12)) for k in range(months)]
+        grid += [(origin, "actual", k, _month_add(start, k)) for k in range(months)]
+    lookups = (spark.createDataFrame(grid, "origin string, role string, step int, period date")
+               .join(series, "period", "left")
+               .withColumn("r", F.coalesce("r", F.lit(0.0))))
+    trailing = lookups.where(F.col("role") == "trailing")
+    level = (trailing.groupBy("origin")
+             .agg(F.sum(F.when(F.col("step") <= 12, F.col("r"))).alias("last12"),
+                  F.sum(F.when(F.col("step") > 12, F.col("r"))).alias("prev12"))
+             .withColumn("growth", F.when(F.col("prev12") > 0, F.col("last12") / F.col("prev12"))
+                         .otherwise(F.lit(1.0))))
+    per_step = (lookups.where(F.col("role") == "same_month").select("origin", "step",
+                                                                     F.col("r").alias("same"))
+                .join(lookups.where(F.col("role") == "actual")
+                      .select("origin", "step", F.col("r").alias("actual"), "period"),
+                      ["origin", "step"], "inner")
+                .join(level, "origin", "inner"))
+    candidates = per_step.select(
+        "origin", "step", "actual", "period",
+        F.explode(F.array(
+            F.struct(F.lit("seasonal").alias("name"), F.col("same").alias("value")),
+            F.struct(F.lit("seasonal_growth").alias("name"),
+                     (F.col("same") * F.col("growth")).alias("value")),
+            F.struct(F.lit("mean_growth").alias("name"),
+                     (F.col("last12") / 12 * F.col("growth")).alias("value")))).alias("c"))
+    candidates = candidates.select("origin", "step", "actual", "period", "c.name", "c.value")
+    best = (candidates.where(F.col("origin") == "backtest")
+            .groupBy("name").agg(F.sum(F.abs(F.col("value") - F.col("actual"))).alias("error"))
+            .orderBy("error", "name").limit(1).select("name"))
+    return (candidates.where(F.col("origin") == "forecast")
+            .join(best, "name", "inner")
+            .select("period", F.col("value").cast("double").alias("forecast_receipts")))

@@ -9,13 +9,14 @@ stopped midway is simply rerun.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import FREIGHT_TABLES, SCHEMAS, read_table
 
 
-def split_clean_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_clean_rows(df: DataFrame, already_distinct: bool = False) -> tuple[DataFrame, DataFrame]:
     """Distinct rows split into (written, quarantined) by their first column.
 
     A distinct row is written when its first column is non-NULL and no other
@@ -23,7 +24,7 @@ def split_clean_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     not altered. Distinct rows treat NULL as equal to NULL.
     """
     key = df.columns[0]
-    distinct = df.distinct()
+    distinct = df if already_distinct else df.distinct()
     conflicts = (distinct.where(F.col(key).isNotNull()).groupBy(key)
                  .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key))
     written = distinct.where(F.col(key).isNotNull()).join(conflicts, key, "left_anti")
@@ -45,24 +46,35 @@ def load_raw_tables(spark: SparkSession, base_dir: str, out_dir: str,
     counts = []
     for name in tables:
         raw = read_table(spark, base_dir, name)
-        written, quarantined = split_clean_rows(raw)
+        # Both outputs are cut from the same distinct rows; keeping them spares
+        # a second shuffle of the whole table.
+        distinct = raw.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        written, quarantined = split_clean_rows(distinct, already_distinct=True)
         written.write.mode("overwrite").parquet(f"{root}/tables/{name}")
         # The folder name carries the table name, so reading the quarantine
         # root yields (row, table_name) for every table at once.
         (quarantined.select(F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("row"))
          .write.mode("overwrite").parquet(f"{root}/quarantine/table_name={name}"))
+        distinct.unpersist()
         stored = spark.read.schema(SCHEMAS[name]).parquet(f"{root}/tables/{name}")
         held = spark.read.parquet(f"{root}/quarantine/table_name={name}")
-        for metric, frame in (("rows_read", raw), ("rows_distinct", raw.distinct()),
-                              ("rows_written", stored), ("rows_quarantined", held)):
+        for metric, frame in (("rows_read", raw), ("rows_written", stored),
+                              ("rows_quarantined", held)):
             counts.append(frame.agg(F.count(F.lit(1)).alias("n"))
                           .select(F.lit(name).alias("table_name"), F.lit(metric).alias("metric"),
                                   "n"))
     tallies = counts[0]
     for more in counts[1:]:
         tallies = tallies.unionByName(more)
-    metrics = ("rows_read", "rows_distinct", "rows_written", "rows_quarantined")
+
+    def tally(metric: str) -> F.Column:
+        return F.max(F.when(F.col("metric") == metric, F.col("n"))).cast("bigint").alias(metric)
+
+    # Every distinct row is either written or quarantined, so their sum is the
+    # distinct count without another pass over the input.
     report = (tallies.groupBy("table_name")
-              .agg(*[F.max(F.when(F.col("metric") == m, F.col("n"))).cast("bigint").alias(m)
-                     for m in metrics]))
+              .agg(tally("rows_read"), tally("rows_written"), tally("rows_quarantined"))
+              .select("table_name", "rows_read",
+                      (F.col("rows_written") + F.col("rows_quarantined")).alias("rows_distinct"),
+                      "rows_written", "rows_quarantined"))
     return report
