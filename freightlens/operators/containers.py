@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import (PENDING, charge, dec, month_start, reception_text, status,
                                      zero)
+from .common import exact_quantile_positions
 
 
 def dispatched_containers(containers: DataFrame, dispatches: DataFrame) -> DataFrame:
@@ -207,3 +208,36 @@ def container_payment_mismatch(container_payments: DataFrame, packages: DataFram
             .join(containers.select("container_id"), "container_id", "left_semi")
             .join(owners, ["container_id", "client_id"], "left_anti")
             .select("payment_id", "payment_date", "client_id", "container_id", "amount"))
+
+
+def container_turnaround_by_destination(containers: DataFrame, dispatches: DataFrame,
+                                        receptions: DataFrame) -> DataFrame:
+    """Days from dispatch to first reception of containers, per dispatch destination.
+
+    Containers count when their dispatch has a date and they have a non-NULL
+    first reception; the days can be zero or negative. Per destination (NULL
+    is one group): count, min, median (the ceil(n/2)-th smallest), 90th
+    percentile (the ceil(0.9 n)-th smallest), max and mean. The order
+    statistics are exact, taken on a per-destination histogram of days.
+    """
+    days = (dispatched_containers(containers, dispatches)
+            .join(first_container_reception(receptions), "container_id", "inner")
+            .where(F.col("dispatch_date").isNotNull() & F.col("reception_date").isNotNull())
+            .select(F.col("dispatch_destination_id").alias("destination_id"),
+                    F.datediff("reception_date", "dispatch_date").alias("turnaround_days")))
+    n = F.col("n")
+    ranks = exact_quantile_positions(days, ["destination_id"], "turnaround_days", {
+        "median_days": F.floor((n + 1) / 2),
+        "p90_days": F.floor((n * 9 + 9) / 10),
+    })
+    stats = (days.groupBy("destination_id")
+             .agg(F.count(F.lit(1)).alias("received_count"),
+                  F.min("turnaround_days").alias("min_days"),
+                  F.max("turnaround_days").alias("max_days"),
+                  F.avg(F.col("turnaround_days").cast("double")).alias("avg_days")))
+    return (stats.join(ranks, stats["destination_id"].eqNullSafe(ranks["destination_id"]), "inner")
+            .select(stats["destination_id"], "received_count",
+                    F.col("min_days").cast("int").alias("min_days"),
+                    F.col("median_days").cast("int").alias("median_days"),
+                    F.col("p90_days").cast("int").alias("p90_days"),
+                    F.col("max_days").cast("int").alias("max_days"), "avg_days"))

@@ -188,6 +188,23 @@ LEFT JOIN dispatches d ON d.dispatch_id = c.dispatch_id
 GROUP BY 1, 2
 """
 
+CONTAINER_TURNAROUND_BY_DESTINATION = """
+WITH r AS (SELECT container_id, min(reception_date) AS rd FROM receptions
+           WHERE container_id IS NOT NULL GROUP BY container_id),
+     x AS (SELECT d.destination_id, datediff('day', d.dispatch_date, r.rd) AS t
+           FROM containers c JOIN dispatches d ON d.dispatch_id = c.dispatch_id
+           JOIN r ON r.container_id = c.container_id
+           WHERE d.dispatch_date IS NOT NULL AND r.rd IS NOT NULL),
+     o AS (SELECT destination_id, t,
+                  row_number() OVER (PARTITION BY destination_id ORDER BY t) AS rn,
+                  count(*) OVER (PARTITION BY destination_id) AS n FROM x)
+SELECT destination_id, CAST(max(n) AS BIGINT) AS received_count, CAST(min(t) AS INTEGER) AS min_days,
+       CAST(max(CASE WHEN rn = (n + 1) // 2 THEN t END) AS INTEGER) AS median_days,
+       CAST(max(CASE WHEN rn = (9 * n + 9) // 10 THEN t END) AS INTEGER) AS p90_days,
+       CAST(max(t) AS INTEGER) AS max_days, CAST(avg(t) AS DOUBLE) AS avg_days
+FROM o GROUP BY destination_id
+"""
+
 CONTAINER_CLIENT_INVOICES = """
 SELECT cl.client_id, cl.client_name, cl.phone,
        CASE WHEN c.container_id IS NOT NULL THEN p.container_id ELSE 'NONE' END AS container_id,
@@ -668,6 +685,7 @@ REFERENCE_SQL = {
     "container_tracking": CONTAINER_TRACKING,
     "margin_by_destination_month": MARGIN_BY_DESTINATION_MONTH,
     "container_client_invoices": CONTAINER_CLIENT_INVOICES,
+    "container_turnaround_by_destination": CONTAINER_TURNAROUND_BY_DESTINATION,
     "container_client_balance": CONTAINER_CLIENT_BALANCE,
     "container_utilization": CONTAINER_UTILIZATION,
     "container_payment_mismatch": CONTAINER_PAYMENT_MISMATCH,

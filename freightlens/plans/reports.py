@@ -194,6 +194,12 @@ def container_client_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_result(spark, report, base_dir, "container_client_balance")
 
 
+def container_turnaround_by_destination(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return containers.container_turnaround_by_destination(t.containers, t.dispatches,
+                                                          t.receptions)
+
+
 def container_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return containers.container_utilization(t.containers, t.container_packages)
