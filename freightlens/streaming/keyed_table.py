@@ -3,7 +3,8 @@
 Rows are spread over hash buckets of the key, stored as partition folders. An
 upsert reads only the buckets its changes touch, replaces the rows of the
 changed keys, and overwrites just those buckets (dynamic partition overwrite),
-so its cost follows the size of the change, not of the table. Replacing whole
+so its cost follows the size of the change, not of the table. Each bucket is
+written by one task as one file, so an upsert adds no more files than buckets. Replacing whole
 rows makes an upsert idempotent: applying the same changes twice, as a
 restarted stream may, leaves the same table.
 """
@@ -43,7 +44,7 @@ class KeyedTable:
 
     def initialize(self, rows: DataFrame) -> None:
         """Write the starting rows, replacing any earlier table."""
-        (rows.withColumn(BUCKET, self._bucket())
+        (rows.withColumn(BUCKET, self._bucket()).repartition(BUCKET)
          .write.mode("overwrite").partitionBy(BUCKET).parquet(self.path))
 
     def upsert(self, changes: DataFrame) -> None:
@@ -65,5 +66,6 @@ class KeyedTable:
         # buckets they were read from are overwritten.
         ensure_checkpoint_dir(self.spark)
         merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.repartition(BUCKET)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
