@@ -156,13 +156,13 @@ CHAIN_COLUMNS = ("period", "budget", "receipts", "total_cost", "net", "opening",
 
 
 def cash_on_hand(net: DataFrame, start: dt.date = DEFAULT_START) -> DataFrame:
-    """Monthly cash position carried forward from ``start`` by the treasury recurrence.
+    """Monthly cash position carried forward from ``start`` by its fixed recurrence.
 
     ``opening(start) = 0``, ``closing(start) = net(start)``, and for a later
     month ``closing(m) = closing(m-1) + flow(m-1) + net(m)`` with
     ``flow = receipts - total_cost``. The previous month's flow is already part
-    of its net, so this counts it twice; the recurrence is kept as the treasury
-    scripts define it, and ``cash_running_balance`` is the sound ledger. It is
+    of its net, so this counts it twice; the recurrence is kept as this report
+    defines it, and ``cash_running_balance`` is the sound ledger. It is
     evaluated in closed form, ``closing(m) = sum(net[start..m]) +
     sum(flow[start..m-1])``, with running sums instead of recursion.
     """
