@@ -116,8 +116,12 @@ and only the rows inside the bracket are ranked.
     centre = (exact_quantiles(rows, group, "amount", mid)
               .where(F.col("n") >= min_group)
               .select(*group, ((F.col("lo") + F.col("hi")) / 2).alias("m")))
-    spread_rows = rows.join(centre, group, "inner").withColumn(
-        "dev", F.abs(F.col("amount") - F.col("m")))
+    # The deviations feed three passes below; they are written once to the
+    # checkpoint folder rather than recomputed from the expenses each time.
+    ensure_checkpoint_dir(expenses.sparkSession)
+    spread_rows = (rows.join(centre, group, "inner")
+                   .withColumn("dev", F.abs(F.col("amount") - F.col("m")))
+                   .checkpoint(eager=True))
     spread = (exact_quantiles(spread_rows, group, "dev", mid)
               .select(*group, ((F.col("lo") + F.col("hi")) / 2).alias("d")))
     scored = spread_rows.join(spread, group, "inner").where(F.col("d") > 0)

@@ -137,37 +137,48 @@ def exact_quantiles(values: DataFrame, group_cols: list[str], value_col: str,
 
     ``targets`` maps an output name to ``(q, rank)``: the fraction the rank is
     near and the 1-based rank as an expression of the group size ``n``. A
-    mergeable ``percentile_approx`` sketch first brackets each target: its rank
-    error is at most ``n / accuracy``, so the values at ``q -+ 3 / accuracy``
+    mergeable ``percentile_approx`` sketch first brackets each fraction: its
+    rank error is at most ``n / accuracy``, so the values at ``q -+ 3 / accuracy``
     enclose the wanted one in groups of more than ``3 * accuracy`` rows. Only
     rows inside the bracket are ranked, offset by the exact count of rows below
-    it; smaller groups are ranked whole. No task ever sorts a large group.
-    Returns the group columns, ``n`` and one column per target.
+    it; smaller groups are ranked whole. Targets near the same fraction (the
+    two middles of an even median) share one bracket. No task ever sorts a
+    large group. Returns the group columns, ``n`` and one column per target.
     """
     margin = 3.0 / accuracy
     small = 3 * accuracy
+    by_fraction: dict[float, list[str]] = {}
+    for name, (q, _) in targets.items():
+        by_fraction.setdefault(q, []).append(name)
     fractions = []
-    for q, _ in targets.values():
+    for q in by_fraction:
         fractions += [max(q - margin, 0.0), min(q + margin, 1.0)]
     stats = (values.groupBy(*group_cols)
              .agg(F.count(F.lit(1)).alias("n"),
                   F.percentile_approx(value_col, fractions, accuracy).alias("_b")))
     result = stats.select(*group_cols, "n")
-    for i, (name, (_, rank)) in enumerate(targets.items()):
+    for i, names in enumerate(by_fraction.values()):
         bounds = stats.select(*group_cols, "n", F.col("_b")[2 * i].alias("_lo"),
                               F.col("_b")[2 * i + 1].alias("_hi"))
         rows = values.join(bounds, group_cols, "inner")
         whole = F.col("n") <= small
         inside = whole | ((F.col(value_col) >= F.col("_lo")) & (F.col(value_col) <= F.col("_hi")))
-        below = (rows.where(~whole & (F.col(value_col) < F.col("_lo")))
-                 .groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_below")))
-        hist = (rows.where(inside).groupBy(*group_cols, value_col)
+        below = ~whole & (F.col(value_col) < F.col("_lo"))
+        # One pass: rows inside the bracket are counted per value, rows below
+        # it on one row per group with a NULL value; rows above are dropped.
+        hist = (rows.where(inside | below)
+                .select(*group_cols, "n", F.when(inside, F.col(value_col)).alias(value_col),
+                        below.alias("_is_below"))
+                .groupBy(*group_cols, value_col, "_is_below")
                 .agg(F.count(F.lit(1)).alias("_c"), F.max("n").alias("n")))
-        ordered = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        ranked = (hist.join(below, group_cols, "left")
-                  .withColumn("_cum", F.sum("_c").over(ordered) + F.coalesce("_below", F.lit(0))))
-        hit = (F.col("_cum") - F.col("_c") < rank) & (F.col("_cum") >= rank)
-        picked = ranked.groupBy(*group_cols).agg(F.max(F.when(hit, F.col(value_col))).alias(name))
-        result = result.join(picked, group_cols, "left")
-    return result
+        ordered = Window.partitionBy(*group_cols).orderBy(F.col("_is_below").desc(), value_col) \
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = (hist.withColumn("_cum", F.sum("_c").over(ordered))
+                  .where(~F.col("_is_below")))
+        picks = []
+        for name in names:
+            rank = targets[name][1]
+            hit = (F.col("_cum") - F.col("_c") < rank) & (F.col("_cum") >= rank)
+            picks.append(F.max(F.when(hit, F.col(value_col))).alias(name))
+        result = result.join(ranked.groupBy(*group_cols).agg(*picks), group_cols, "left")
+    return result
\ No newline at end of file
