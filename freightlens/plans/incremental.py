@@ -15,6 +15,9 @@ seen in earlier batches.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,15 +80,23 @@ class ShipmentCostMerger:
         fresh = distinct_parcels(parcels)
         if seen is not None:
             fresh = fresh.join(seen.select("parcel_id"), "parcel_id", "left_anti")
-        fresh.select("parcel_id").write.mode("overwrite").parquet(self._path("parcels_seen", batch))
-
-        deltas = {
+        # The batch's new parcels feed two writes; they are kept rather than
+        # deduplicated against the seen ids twice.
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        outputs = {
+            "parcels_seen": fresh.select("parcel_id"),
             "parcel_deltas": parcel_totals(fresh, "shipment_id"),
             "expense_deltas": ship_ops.shipment_other_costs(expenses),
             "reception_deltas": ship_ops.first_shipment_reception(receptions),
         }
-        for name, delta in deltas.items():
-            delta.write.mode("overwrite").parquet(self._path(name, batch))
+
+        def write(name: str) -> None:
+            outputs[name].write.mode("overwrite").parquet(self._path(name, batch))
+
+        # The four writes are independent jobs, submitted together.
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            list(pool.map(write, outputs))
+        fresh.unpersist()
 
         parcel_d = self._read("parcel_deltas", batch)
         expense_d = self._read("expense_deltas", batch)
