@@ -9,6 +9,8 @@ stopped midway is simply rerun.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ def split_clean_rows(df: DataFrame, already_distinct: bool = False) -> tuple[Dat
 
 
 def load_raw_tables(spark: SparkSession, base_dir: str, out_dir: str,
-                    tables: tuple[str, ...] = FREIGHT_TABLES) -> DataFrame:
+                    tables: tuple[str, ...] = FREIGHT_TABLES, parallel_jobs: int = 4) -> DataFrame:
     """Load every raw export into ``out_dir/tables/<name>`` and report the counts.
 
     Quarantined rows of all tables go to ``out_dir/quarantine``, one folder per
@@ -43,8 +45,8 @@ def load_raw_tables(spark: SparkSession, base_dir: str, out_dir: str,
     ``rows_read``, ``rows_distinct``, ``rows_written``, ``rows_quarantined``.
     """
     root = out_dir.rstrip("/")
-    counts = []
-    for name in tables:
+
+    def load(name: str) -> list[DataFrame]:
         raw = read_table(spark, base_dir, name)
         # Both outputs are cut from the same distinct rows; keeping them spares
         # a second shuffle of the whole table.
@@ -58,11 +60,15 @@ def load_raw_tables(spark: SparkSession, base_dir: str, out_dir: str,
         distinct.unpersist()
         stored = spark.read.schema(SCHEMAS[name]).parquet(f"{root}/tables/{name}")
         held = spark.read.parquet(f"{root}/quarantine/table_name={name}")
-        for metric, frame in (("rows_read", raw), ("rows_written", stored),
-                              ("rows_quarantined", held)):
-            counts.append(frame.agg(F.count(F.lit(1)).alias("n"))
-                          .select(F.lit(name).alias("table_name"), F.lit(metric).alias("metric"),
-                                  "n"))
+        return [frame.agg(F.count(F.lit(1)).alias("n"))
+                .select(F.lit(name).alias("table_name"), F.lit(metric).alias("metric"), "n")
+                for metric, frame in (("rows_read", raw), ("rows_written", stored),
+                                      ("rows_quarantined", held))]
+
+    # The tables load independently; several are submitted at once so small
+    # tables do not wait behind the large ones.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        counts = [frame for frames in pool.map(load, tables) for frame in frames]
     tallies = counts[0]
     for more in counts[1:]:
         tallies = tallies.unionByName(more)
