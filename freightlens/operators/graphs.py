@@ -77,13 +77,16 @@ def hierarchy_paths(nodes: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> Dat
             .orderBy(F.col("path").asc_nulls_first(), "node_id"))
 
 
-def route_walks(routes: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def route_walks(routes: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH,
+                expand: bool = False) -> DataFrame:
     """Number of walks through a route network by the town where each walk ends.
 
     Every distinct departure town starts one walk of length 0; a walk ending
     at a town extends once along each edge leaving it. Walks are carried as
     counts per end town, so a network with exponentially many walks stays one
-    row per town and level.
+    row per town and level. With ``expand`` the result is the bag of walks
+    itself, one ``town`` row per walk, generated from the counts where the
+    rows are written.
     """
     edges = routes.select("origin", "target")
     frontier = _cut(edges.select(F.col("origin").alias("town")).distinct()
@@ -104,8 +107,12 @@ def route_walks(routes: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFr
     walks = levels[0]
     for more in levels[1:]:
         walks = walks.unionByName(more)
-    return (walks.groupBy("town").agg(F.sum("walks").cast("bigint").alias("walk_count"))
-            .orderBy("town"))
+    counts = walks.groupBy("town").agg(F.sum("walks").cast("bigint").alias("walk_count"))
+    if expand:
+        return counts.select("town", F.explode(F.sequence(F.lit(1).cast("bigint"),
+                                                          F.col("walk_count"))).alias("_walk")) \
+            .select("town")
+    return counts.orderBy("town")
 
 
 def route_min_hops(routes: DataFrame) -> DataFrame:

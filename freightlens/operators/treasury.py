@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import dec, month_start, period_columns, round2, zero
+from ..functions.expressions import dec, month_name, month_start, period_columns, round2, zero
 from .common import distinct_payments
 
 # First accounting month of the cash chain.
@@ -35,30 +35,50 @@ def monthly_budget(budgets: DataFrame) -> DataFrame:
             .orderBy(F.col("period").desc_nulls_last()))
 
 
-def monthly_shipments(shipment_costs: DataFrame) -> DataFrame:
+def _by_month_number(rows: DataFrame, date: str) -> DataFrame:
+    """Rows keyed by calendar month number alone, merging the same month of every year."""
+    number = F.month(date)
+    return rows.withColumn("month", number).withColumn("month_name", month_name(
+        F.make_date(F.lit(2000), number, F.lit(1))))
+
+
+def monthly_shipments(shipment_costs: DataFrame, merge_years: bool = False) -> DataFrame:
     """Monthly sums of per-shipment cost rows by ship month, oldest first.
 
     The input rows are already rounded per shipment, so months add rounded
     cents. Expenses fall in their shipment's month, not their own; undated
-    shipments and the unassigned row form the undated group.
+    shipments and the unassigned row form the undated group. With
+    ``merge_years`` the rows are grouped by month number alone, merging the
+    same month of different years, and carry no ``period`` or ``year``.
     """
+    measures = [F.sum("parcel_count").cast("bigint").alias("parcel_count"),
+                F.count("shipment_id").alias("shipment_count"),
+                dec(F.sum("total_weight"), 38, 2).alias("total_weight"),
+                dec(F.sum("freight"), 38, 2).alias("freight"),
+                dec(F.sum("other_costs"), 38, 2).alias("other_costs"),
+                dec(F.sum("total_cost"), 38, 2).alias("total_cost")]
+    if merge_years:
+        return (_by_month_number(shipment_costs, "ship_date").groupBy("month", "month_name")
+                .agg(*measures).orderBy(F.col("month").asc_nulls_first()))
     return (shipment_costs.groupBy(month_start("ship_date").alias("period"))
-            .agg(F.sum("parcel_count").cast("bigint").alias("parcel_count"),
-                 F.count("shipment_id").alias("shipment_count"),
-                 dec(F.sum("total_weight"), 38, 2).alias("total_weight"),
-                 dec(F.sum("freight"), 38, 2).alias("freight"),
-                 dec(F.sum("other_costs"), 38, 2).alias("other_costs"),
-                 dec(F.sum("total_cost"), 38, 2).alias("total_cost"))
+            .agg(*measures)
             .select(*period_columns("period"), *SHIPMENT_MEASURES)
             .orderBy(F.col("period").asc_nulls_first()))
 
 
-def monthly_payments(payments: DataFrame) -> DataFrame:
-    """Number and total of weight-billed payments per calendar month, newest first."""
-    return (distinct_payments(payments)
-            .groupBy(month_start("payment_date").alias("period"))
-            .agg(F.count(F.lit(1)).alias("payment_count"),
-                 dec(F.sum("amount"), 38, 2).alias("receipts"))
+def monthly_payments(payments: DataFrame, merge_years: bool = False) -> DataFrame:
+    """Number and total of weight-billed payments per calendar month, newest first.
+
+    With ``merge_years`` the payments are grouped by month number alone.
+    """
+    measures = [F.count(F.lit(1)).alias("payment_count"),
+                dec(F.sum("amount"), 38, 2).alias("receipts")]
+    paid = distinct_payments(payments)
+    if merge_years:
+        return (_by_month_number(paid, "payment_date").groupBy("month", "month_name")
+                .agg(*measures).orderBy(F.col("month").desc_nulls_last()))
+    return (paid.groupBy(month_start("payment_date").alias("period"))
+            .agg(*measures)
             .select(*period_columns("period"), "payment_count", "receipts")
             .orderBy(F.col("period").desc_nulls_last()))
 

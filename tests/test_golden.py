@@ -226,3 +226,36 @@ def test_hierarchy_fails_when_deeper_than_the_limit(spark):
     assert graphs.hierarchy_paths(chain, max_depth=5).count() == 6
     with pytest.raises(graphs.CycleError):
         graphs.hierarchy_paths(chain, max_depth=4)
+
+
+def test_enrich_operators(spark, t):
+    import datetime as dt
+
+    from freightlens.operators import enrich
+
+    labelled = enrich.label_months(t["budgets"], "budget_date")
+    linked = enrich.link_previous_period(labelled, dt.date(2021, 9, 1))
+    got = {(str(r["period"]), r["year"], r["month"], r["month_name"], str(r["previous_period"]))
+           for r in linked.collect()}
+    assert ("2022-01-01", 2022, 1, "JANVIER", "2021-12-01") in got
+    assert ("2021-09-01", 2021, 9, "SEPTEMBRE", "None") in got
+    classified = enrich.classify_status(t["shipments"].join(t["receptions"], "shipment_id", "left"),
+                                        "ship_date", "reception_date")
+    assert {r["shipment_id"]: r["status"] for r in classified.collect()} == {
+        "s1": "RECU", "s2": "EN COURS", "s3": "EN COURS", "s4": "INCONNU"}
+
+
+def test_monthly_rollups_can_merge_years(t):
+    by_number = {r["month"]: (r["month_name"], r["payment_count"], float(r["receipts"]))
+                 for r in treasury.monthly_payments(t["payments"], merge_years=True).collect()}
+    # Two Septembers (2021 and 2022) fall in one row.
+    assert by_number[9] == ("SEPTEMBRE", 2, 82.0)
+    costs = shipments.shipment_cost(t["shipments"], t["receptions"], t["destinations"],
+                                    t["parcels"], t["expenses"])
+    merged = treasury.monthly_shipments(costs, merge_years=True)
+    assert "period" not in merged.columns and "year" not in merged.columns
+
+
+def test_route_walks_expand_to_one_row_per_walk(t):
+    rows = [r["town"] for r in graphs.route_walks(t["routes"], expand=True).collect()]
+    assert sorted(rows) == ["A", "B", "B"] + ["C"] * 4 + ["D"] * 4
