@@ -107,17 +107,21 @@ def exact_quantile_positions(values: DataFrame, group_cols: list[str], value_col
     return hist.groupBy(*group_cols).agg(F.max("n").alias("n"), *picks)
 
 
-def join_hot_keys_apart(facts: DataFrame, dimension: DataFrame, key: str,
-                        share: float = 0.01, counted: DataFrame | None = None) -> DataFrame:
-    """Inner join of facts to a dimension with the hottest keys joined by broadcast.
-
-    Fact keys are counted (the count combines map-side; ``counted`` may give a
-    cheaper frame with the same keys, such as the rows before deduplication).
-    A key holding at least ``share`` of the rows is hot; there are at most
-    ``1 / share`` hot keys, so their dimension rows are a bounded broadcast.
-    The hot keys' fact rows join those rows where they are, without a shuffle,
-    and never gather in one task; all other rows take the ordinary shuffled
-    join.
+def join_salting_hot_keys(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str,
+                          share: float = 0.01, salts: int = 64,
+                          counted: DataFrame | None = None) -> DataFrame:
+    """Inner join of facts to a dimension with the hottest keys spread over many tasks.
+
+    Fact keys are counted first (the count combines map-side; ``counted`` may
+    give a cheaper frame with the same keys, such as the rows before
+    deduplication). A key holding at least ``share`` of the rows is hot; there
+    are at most ``1 / share`` hot keys. Each hot fact row gets a salt from a
+    hash of its ``spread_by`` value, and each hot key's dimension row is
+    repeated once per salt, so the join on (key, salt) sends a hot key's rows
+    to ``salts`` tasks instead of one. Other keys keep salt 0. The facts are
+    read once; only the hot dimension rows are multiplied, at most
+    ``salts / share`` of them. The hash is deterministic, so a retried task
+    salts its rows the same way.
     """
     source = facts if counted is None else counted
     per_key = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -126,9 +130,13 @@ def join_hot_keys_apart(facts: DataFrame, dimension: DataFrame, key: str,
     if not hot:
         return facts.join(dimension, key, "inner")
     is_hot = F.col(key).isin(hot)
-    hot_rows = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, "inner")
-    other_rows = facts.where(~is_hot).join(dimension.where(~is_hot), key, "inner")
-    return hot_rows.unionByName(other_rows)
+    salted_facts = facts.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts)))
+        .otherwise(F.lit(0)).cast("int"))
+    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
+    salted_dimension = dimension.withColumn(
+        "_salt", F.explode(F.when(is_hot, every_salt).otherwise(F.array(F.lit(0)))))
+    return salted_facts.join(salted_dimension, [key, "_salt"], "inner").drop("_salt")
 
 
 def exact_quantiles(values: DataFrame, group_cols: list[str], value_col: str,

@@ -192,13 +192,13 @@ def test_bracketed_quantiles_equal_sorting(spark, accuracy):
 
 
 def test_hot_key_join_equals_plain_join(spark):
-    from freightlens.operators.common import join_hot_keys_apart
+    from freightlens.operators.common import join_salting_hot_keys
 
     facts = spark.createDataFrame([(f"f{i}", "hot" if i % 3 == 0 else f"k{i % 50}")
                                    for i in range(900)] + [("fx", None)], "id string, key string")
     dim = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(40)],
                                 "key string, name string")
-    split = join_hot_keys_apart(facts, dim, "key", share=0.2)
+    split = join_salting_hot_keys(facts, dim, "key", "id", share=0.2, salts=8)
     plain = facts.join(dim, "key", "inner")
     assert normalized([tuple(r) for r in split.select("key", "id", "name").collect()]) == \
         normalized([tuple(r) for r in plain.select("key", "id", "name").collect()])
