@@ -67,6 +67,9 @@ def heavy_hitter_clients(parcels: DataFrame, share: float = 0.01,
     """
     counts = (distinct_parcels(parcels).where(F.col("client_id").isNotNull())
               .groupBy("client_id").agg(F.count(F.lit(1)).alias("parcel_estimate")))
+    # One row per client code, read for the total and for the cut.
+    ensure_checkpoint_dir(parcels.sparkSession)
+    counts = counts.checkpoint(eager=True)
     total = counts.agg(F.sum("parcel_estimate")).first()[0] or 0
     if total == 0:
         return counts.select("client_id", "parcel_estimate",
@@ -181,6 +184,10 @@ def transit_time_model(shipments: DataFrame, parcels: DataFrame, receptions: Dat
                         F.quarter("ship_date").alias("quarter"),
                         F.least(F.coalesce("parcel_count", F.lit(0)), F.lit(20))
                         .alias("parcel_band")))
+    # Every candidate is fitted and scored on these rows (one per received
+    # shipment); they are written once instead of re-deriving them from parcels.
+    ensure_checkpoint_dir(shipments.sparkSession)
+    examples = examples.checkpoint(eager=True)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     train = examples.where(F.col("ship_date") < cut)
     test = examples.where(F.col("ship_date") >= cut)
