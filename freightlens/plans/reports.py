@@ -255,11 +255,6 @@ def monthly_net(spark: SparkSession, base_dir: str) -> DataFrame:
     return _monthly_net(_tables(spark, base_dir))
 
 
-def monthly_net_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The monthly chain, materialized once for the cash views that read it."""
-    return write_result(spark, _monthly_net(_tables(spark, base_dir)), base_dir, "monthly_net")
-
-
 def prior_months_total(spark: SparkSession, base_dir: str) -> DataFrame:
     return treasury.prior_months_total(_monthly_net(_tables(spark, base_dir)))
 
@@ -273,12 +268,13 @@ def cash_two_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cash_on_hand(spark: SparkSession, base_dir: str) -> DataFrame:
-    report = treasury.cash_on_hand(monthly_net_table(spark, base_dir))
+    """The monthly chain (budget, shipments, payments, net) and the cash carried on it, written."""
+    report = treasury.cash_on_hand(_monthly_net(_tables(spark, base_dir)))
     return write_result(spark, report, base_dir, "cash_on_hand")
 
 
 def cash_running_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    report = treasury.cash_running_balance(monthly_net_table(spark, base_dir))
+    report = treasury.cash_running_balance(_monthly_net(_tables(spark, base_dir)))
     return write_result(spark, report, base_dir, "cash_running_balance")
 
 
