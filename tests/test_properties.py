@@ -202,3 +202,38 @@ def test_hot_key_join_equals_plain_join(spark):
     plain = facts.join(dim, "key", "inner")
     assert normalized([tuple(r) for r in split.select("key", "id", "name").collect()]) == \
         normalized([tuple(r) for r in plain.select("key", "id", "name").collect()])
+
+
+def test_shipment_parcel_counts_add_up_to_the_parcels(tables):
+    t = tables
+    totals = shipments.shipment_totals(t.shipments, t.receptions, t.destinations, t.parcels)
+    counted = totals.agg(F.sum("parcel_count")).first()[0]
+    assert counted == t.parcels.dropDuplicates(["parcel_id"]).count()
+
+
+def test_balances_due_and_credit_cancel_within_rounding(tables):
+    t = tables
+    due = accounts.client_balance_due(t.client_accounts, t.parcels, t.payments)
+    credit = accounts.client_balance_credit(t.client_accounts, t.parcels, t.payments)
+    both = due.select("client_id", F.col("balance").alias("owed")).join(
+        credit.select("client_id", F.col("balance").alias("credit")), "client_id")
+    worst = both.agg(F.max(F.abs(F.col("owed") + F.col("credit")))).first()[0]
+    # Two totals rounded to cents each move the balance by at most half a cent.
+    assert float(worst) <= 0.01
+
+
+def test_cash_on_hand_exceeds_the_ledger_by_earlier_flows(tables):
+    t = tables
+    costs = shipments.shipment_cost(t.shipments, t.receptions, t.destinations, t.parcels,
+                                    t.expenses)
+    net = treasury.monthly_net(treasury.monthly_ledger(
+        treasury.budget_vs_shipments(treasury.monthly_budget(t.budgets),
+                                     treasury.monthly_shipments(costs)),
+        treasury.monthly_payments(t.payments)))
+    carried = {r["period"]: r for r in treasury.cash_on_hand(net).collect()}
+    sound = {r["period"]: r for r in treasury.cash_running_balance(net).collect()}
+    assert carried.keys() == sound.keys() and carried
+    earlier_flows = 0
+    for period in sorted(carried):
+        assert carried[period]["closing"] - sound[period]["closing"] == earlier_flows
+        earlier_flows += carried[period]["receipts"] - carried[period]["total_cost"]
