@@ -28,7 +28,7 @@ from .keyed_table import KeyedTable
 
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType,
-              files_per_batch: int = 1) -> DataFrame:
+              files_per_batch: int = 16) -> DataFrame:
     """A stream of the Parquet files arriving in ``path``, oldest first."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(path))
@@ -55,7 +55,7 @@ def tracking_rows(shipments: DataFrame, first_receptions: DataFrame) -> DataFram
 
 
 def shipment_status_stream(spark: SparkSession, shipments: DataFrame, receptions_path: str,
-                           table_path: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                           table_path: str, checkpoint: str, files_per_batch: int = 16) -> DataFrame:
     """Keep every shipment's status current as receptions arrive.
 
     The state is the earliest non-NULL reception date per shipment, so a late
@@ -91,7 +91,7 @@ def _balance_rows(clients: DataFrame, totals: DataFrame) -> DataFrame:
 
 def client_balance_stream(spark: SparkSession, clients: DataFrame, parcels_path: str,
                           payments_path: str, table_path: str, checkpoint: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = 16) -> DataFrame:
     """Keep weight-billed client balances (payments minus freight due) current.
 
     Parcel and payment ids already seen are remembered in the state store, so
@@ -129,7 +129,7 @@ def client_balance_stream(spark: SparkSession, clients: DataFrame, parcels_path:
 # Monthly receipts from the payment feed
 
 def monthly_receipts_stream(spark: SparkSession, payments_path: str, table_path: str,
-                            checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                            checkpoint: str, files_per_batch: int = 16) -> DataFrame:
     """Keep monthly payment counts and receipts current, late payments included."""
     table = KeyedTable(spark, table_path, ["period"])
     months = (read_feed(spark, payments_path, SCHEMAS["payments"], files_per_batch)
@@ -162,7 +162,7 @@ def _load_rows(containers: DataFrame, dispatches: DataFrame, totals: DataFrame)
 
 def container_load_stream(spark: SparkSession, containers: DataFrame, dispatches: DataFrame,
                           packages_path: str, receptions_path: str, table_path: str,
-                          checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                          checkpoint: str, files_per_batch: int = 16) -> DataFrame:
     """Keep each container's load and status current as packages and receptions arrive."""
     table = KeyedTable(spark, table_path, ["container_id"])
     if not table.exists():
@@ -192,7 +192,7 @@ def container_load_stream(spark: SparkSession, containers: DataFrame, dispatches
 # Clean payment table from the payment feed
 
 def payment_feed_ingest(spark: SparkSession, payments_path: str, table_path: str,
-                        checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                        checkpoint: str, files_per_batch: int = 16) -> DataFrame:
     """Append each payment once to a clean table, however often it is re-sent.
 
     The ids already written are kept in the state store; the file sink commits

@@ -51,7 +51,7 @@ def test_client_balance_stream_resumes_without_double_counting(spark, t):
     parcel_feed = _feed(spark, folder, "parcels", [parcels[:3], parcels[3:5]])
     payment_feed = _feed(spark, folder, "payments", [payments[:2]])
     args = (spark, t["client_accounts"], parcel_feed, payment_feed, f"{folder}/table",
-            f"{folder}/checkpoint")
+            f"{folder}/checkpoint", 1)
     jobs.client_balance_stream(*args)
     # More rows arrive after the stop, re-sent copies among them.
     _feed(spark, folder, "parcels", [parcels[5:], parcels[:1]])
@@ -66,7 +66,7 @@ def test_shipment_status_stream_takes_a_late_earlier_reception(spark, t):
     late = {"reception_id": "r9", "shipment_id": "s1", "reception_date": golden.d("2021-09-15")}
     receptions = _rows_of(t["receptions"], "receptions")
     feed = _feed(spark, folder, "receptions", [receptions[:2]])
-    args = (spark, t["shipments"], feed, f"{folder}/table", f"{folder}/checkpoint")
+    args = (spark, t["shipments"], feed, f"{folder}/table", f"{folder}/checkpoint", 1)
     jobs.shipment_status_stream(*args)
     _feed(spark, folder, "receptions", [receptions[2:] + [late]])
     result = {r["shipment_id"]: r["reception_text"] for r in jobs.shipment_status_stream(*args).collect()}
@@ -80,7 +80,7 @@ def test_monthly_receipts_stream_updates_earlier_months(spark, t):
     late = {"payment_id": "y9", "client_id": "c2", "payment_date": golden.d("2021-09-30"),
             "amount": Decimal("4.50")}
     feed = _feed(spark, folder, "payments", [payments[:4]])
-    args = (spark, feed, f"{folder}/table", f"{folder}/checkpoint")
+    args = (spark, feed, f"{folder}/table", f"{folder}/checkpoint", 1)
     jobs.monthly_receipts_stream(*args)
     _feed(spark, folder, "payments", [payments[4:] + [late], payments[:2]])
     result = jobs.monthly_receipts_stream(*args)
@@ -96,7 +96,7 @@ def test_container_load_stream(spark, t):
     package_feed = _feed(spark, folder, "container_packages", [packages[:2]])
     reception_feed = _feed(spark, folder, "receptions", [receptions[:3]])
     args = (spark, t["containers"], t["dispatches"], package_feed, reception_feed,
-            f"{folder}/table", f"{folder}/checkpoint")
+            f"{folder}/table", f"{folder}/checkpoint", 1)
     jobs.container_load_stream(*args)
     _feed(spark, folder, "container_packages", [packages[2:]])
     _feed(spark, folder, "receptions", [receptions[3:]])
@@ -110,7 +110,7 @@ def test_payment_feed_ingest_writes_each_payment_once(spark, t):
     folder = tempfile.mkdtemp(prefix="ingest-")
     payments = _rows_of(t["payments"], "payments")
     feed = _feed(spark, folder, "payments", [payments[:3]])
-    args = (spark, feed, f"{folder}/table", f"{folder}/checkpoint")
+    args = (spark, feed, f"{folder}/table", f"{folder}/checkpoint", 1)
     jobs.payment_feed_ingest(*args)
     _feed(spark, folder, "payments", [payments[3:], payments[:3]])
     result = jobs.payment_feed_ingest(*args)
