@@ -11,8 +11,8 @@ without losing or double counting rows.
 
 No watermark is set: a payment dated months back still updates its month, and
 a re-sent copy arriving at any time is still recognised. The state therefore
-grows with the number of distinct ids; a cluster running these feeds should use
-the RocksDB state store provider.
+grows with the number of distinct ids; ``build_session`` selects the RocksDB
+state store provider, which keeps it on local disk rather than the JVM heap.
 """
 
 from __future__ import annotations
