@@ -54,3 +54,76 @@ def test_client_balance_credit_matches_python(spark, parcel_specs, payment_specs
     got = {r["client_id"]: (r["parcel_count"], r["total_weight"], r["amount_due"],
                             r["amount_paid"], r["balance"]) for r in result.collect()}
     assert got == expected_balances(parcels, payments)
+
+
+def _round2(value: Decimal) -> Decimal:
+    from decimal import ROUND_HALF_UP
+
+    return value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def expected_costs(ships, dests, receptions, parcels, expenses):
+    import datetime as dt
+
+    known = {s[0] for s in ships}
+    out = {}
+    for sid, shipped, dest in ships:
+        dates = [r[1] for r in receptions if r[2] == sid and r[1] is not None]
+        first = min(dates) if dates else None
+        status = "INCONNU" if shipped is None else ("EN COURS" if first is None else "RECU")
+        mine = [p for p in parcels if p[2] == sid]
+        weight = sum((p[3] for p in mine if p[3] is not None), Decimal(0))
+        freight = sum((p[3] * p[4] for p in mine if p[3] is not None and p[4] is not None),
+                      Decimal(0))
+        other = sum((e[5] for e in expenses
+                     if e[2] == sid and e[3] is None and e[5] is not None), Decimal(0))
+        text = first.isoformat() if isinstance(first, dt.date) else "A CONFIRMER"
+        out[sid] = (status, text, len(mine), _round2(weight), _round2(freight), _round2(other),
+                    _round2(freight) + _round2(other))
+    lost = [p for p in parcels if p[2] not in known]
+    used = {s[2] for s in ships}
+    if lost or any(d not in used for d in dests):
+        weight = sum((p[3] for p in lost if p[3] is not None), Decimal(0))
+        freight = sum((p[3] * p[4] for p in lost if p[3] is not None and p[4] is not None),
+                      Decimal(0))
+        out[None] = (None, "A confirmer", len(lost), _round2(weight), _round2(freight), None, None)
+    return out
+
+
+ship_dates = st.one_of(st.none(), st.dates())
+day = st.one_of(st.none(), st.dates())
+shipment_codes = st.sampled_from(["s0", "s1", "s2", "sX", None])
+
+
+@settings(max_examples=12, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(ship_dates, st.sampled_from(["d0", "d1", None])), min_size=1,
+                max_size=3),
+       st.lists(st.tuples(shipment_codes, day), max_size=4),
+       st.lists(st.tuples(shipment_codes, weights, prices), max_size=10),
+       st.lists(st.tuples(shipment_codes, st.booleans(), amounts), max_size=6),
+       st.integers(min_value=0, max_value=2))
+def test_shipment_cost_matches_python(spark, ship_specs, reception_specs, parcel_specs,
+                                      expense_specs, copies):
+    import datetime as dt
+
+    from freightlens.operators import shipments
+
+    ships = [(f"s{i}", d, dest) for i, (d, dest) in enumerate(ship_specs)]
+    dests = ["d0", "d1", "d2"]
+    receptions = [(f"r{i}", d, s, None, None) for i, (s, d) in enumerate(reception_specs)]
+    parcels = [(f"p{i}", None, s, w, pr, None) for i, (s, w, pr) in enumerate(parcel_specs)]
+    expenses = [(f"e{i}", None, s, "k1" if boxed else None, None, a)
+                for i, (s, boxed, a) in enumerate(expense_specs)]
+    shipment_rows = [(sid, dt.datetime.combine(d, dt.time()) if d else None, None, dest, None,
+                      None) for sid, d, dest in ships]
+    result = shipments.shipment_cost(
+        spark.createDataFrame(shipment_rows, SCHEMAS["shipments"]),
+        spark.createDataFrame(receptions, SCHEMAS["receptions"]),
+        spark.createDataFrame([(d, d.upper()) for d in dests], SCHEMAS["destinations"]),
+        spark.createDataFrame(parcels + parcels[:copies], SCHEMAS["parcels"]),
+        spark.createDataFrame(expenses, SCHEMAS["expenses"]))
+    got = {r["shipment_id"]: (r["status"], r["reception_text"], r["parcel_count"],
+                              r["total_weight"], r["freight"], r["other_costs"], r["total_cost"])
+           for r in result.collect()}
+    assert got == expected_costs(ships, dests, receptions, parcels, expenses)
