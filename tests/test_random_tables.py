@@ -127,3 +127,52 @@ def test_shipment_cost_matches_python(spark, ship_specs, reception_specs, parcel
                               r["total_weight"], r["freight"], r["other_costs"], r["total_cost"])
            for r in result.collect()}
     assert got == expected_costs(ships, dests, receptions, parcels, expenses)
+
+
+container_codes = st.sampled_from(["k0", "k1", "k2", "kX", None])
+
+
+@settings(max_examples=10, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.sampled_from(["v0", "v1", "vX", None]), min_size=1, max_size=3),
+       st.lists(st.tuples(container_codes, day), max_size=4),
+       st.lists(st.tuples(container_codes, weights, prices), max_size=8),
+       st.lists(st.tuples(container_codes, amounts), max_size=4),
+       st.lists(st.tuples(container_codes, amounts), max_size=4))
+def test_container_margins_match_python(spark, dispatch_of, reception_specs, package_specs,
+                                        payment_specs, expense_specs):
+    from freightlens.operators import containers
+
+    import datetime as dt
+
+    # v0 is dispatched without a date, v1 with one; vX and NULL match no dispatch.
+    dispatch_dates = {"v0": None, "v1": dt.date(2024, 1, 2)}
+    containers_rows = [(f"k{i}", None, v, None, None, f"N{i}") for i, v in enumerate(dispatch_of)]
+    dispatches = [(v, d, None, None) for v, d in dispatch_dates.items()]
+    receptions = [(f"r{i}", d, None, k, None) for i, (k, d) in enumerate(reception_specs)]
+    packages = [(f"g{i}", None, None, None, f, p, k) for i, (k, f, p) in enumerate(package_specs)]
+    pays = [(f"z{i}", None, a, None, k, None) for i, (k, a) in enumerate(payment_specs)]
+    costs = [(f"x{i}", None, None, k, None, a) for i, (k, a) in enumerate(expense_specs)]
+    result = containers.container_margins(
+        spark.createDataFrame(containers_rows, SCHEMAS["containers"]),
+        spark.createDataFrame(dispatches, SCHEMAS["dispatches"]),
+        spark.createDataFrame(receptions, SCHEMAS["receptions"]),
+        spark.createDataFrame(packages, SCHEMAS["container_packages"]),
+        spark.createDataFrame(pays, SCHEMAS["container_payments"]),
+        spark.createDataFrame(costs, SCHEMAS["expenses"]))
+    got = {r["container_id"]: (r["status"], r["feet_loaded"], r["package_count"],
+                               r["receivable"], r["received"], r["expenses"], r["outstanding"],
+                               r["gross_margin"]) for r in result.collect()}
+    want = {}
+    for cid, _, v, _, _, _ in containers_rows:
+        shipped = dispatch_dates.get(v)
+        received = [d for k, d in reception_specs if k == cid and d is not None]
+        status = "INCONNU" if shipped is None else ("EN COURS" if not received else "RECU")
+        mine = [(f, p) for k, f, p in package_specs if k == cid]
+        feet = sum((f for f, _ in mine if f is not None), Decimal(0))
+        receivable = sum((f * p for f, p in mine if f is not None and p is not None), Decimal(0))
+        paid = sum((a for k, a in payment_specs if k == cid and a is not None), Decimal(0))
+        spent = sum((a for k, a in expense_specs if k == cid and a is not None), Decimal(0))
+        want[cid] = (status, feet, len(mine), receivable, paid, spent, receivable - paid,
+                     receivable - spent)
+    assert got == want
