@@ -176,3 +176,48 @@ def test_container_margins_match_python(spark, dispatch_of, reception_specs, pac
         want[cid] = (status, feet, len(mine), receivable, paid, spent, receivable - paid,
                      receivable - spent)
     assert got == want
+
+
+money = st.decimals(min_value=-1000, max_value=1000, places=2)
+
+
+@settings(max_examples=15, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(min_value=-3, max_value=14), money, money, money),
+                min_size=1, max_size=12, unique_by=lambda r: r[0]))
+def test_cash_chain_closed_form_equals_the_recurrence(spark, months):
+    import datetime as dt
+
+    from freightlens.operators import treasury
+
+    start = dt.date(2021, 9, 1)
+
+    def month(offset):
+        total = start.year * 12 + start.month - 1 + offset
+        return dt.date(total // 12, total % 12 + 1, 1)
+
+    rows = [(month(k), budget, receipts, cost, budget + receipts - cost)
+            for k, budget, receipts, cost in months]
+    net = spark.createDataFrame(rows, "period date, budget decimal(38,2), receipts decimal(38,2), "
+                                      "total_cost decimal(38,2), net decimal(38,2)")
+    by_period = {r[0]: r for r in rows}
+    carried, sound = {}, {}
+    period, previous = start, None
+    while period in by_period:
+        _, _, receipts, cost, value = by_period[period]
+        if previous is None:
+            carried[period] = (Decimal(0), value)
+            sound[period] = (Decimal(0), value)
+        else:
+            last = by_period[previous]
+            opening = carried[previous][1]
+            carried[period] = (opening, opening + (last[2] - last[3]) + value)
+            sound[period] = (sound[previous][1], sound[previous][1] + value)
+        previous, period = period, month((period.year - start.year) * 12
+                                         + period.month - start.month + 1)
+    got_carried = {r["period"]: (r["opening"], r["closing"])
+                   for r in treasury.cash_on_hand(net, start).collect()}
+    got_sound = {r["period"]: (r["opening"], r["closing"])
+                 for r in treasury.cash_running_balance(net, start).collect()}
+    assert got_carried == carried
+    assert got_sound == sound
