@@ -221,3 +221,30 @@ def test_cash_chain_closed_form_equals_the_recurrence(spark, months):
                  for r in treasury.cash_running_balance(net, start).collect()}
     assert got_carried == carried
     assert got_sound == sound
+
+
+@settings(max_examples=10, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(min_value=0, max_value=14)),
+                          st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))),
+                min_size=1, max_size=15))
+def test_hierarchy_paths_match_a_plain_walk(spark, specs):
+    from freightlens.operators import graphs
+
+    # Node i has the given parent (possibly missing, itself or part of a cycle) and name.
+    nodes = [(i, parent, name) for i, (parent, name) in enumerate(specs)]
+    df = spark.createDataFrame(nodes, "node_id bigint, parent_id bigint, name string")
+    want = {}
+    frontier = [(i, name, 0, "") for i, parent, name in nodes if parent is None]
+    while frontier:
+        nxt = []
+        for node, name, level, path in frontier:
+            want[node] = (None if name is None else " " * level + name, level, path)
+            for child, parent, child_name in nodes:
+                if parent == node:
+                    child_path = None if path is None or child_name is None else path + child_name
+                    nxt.append((child, child_name, level + 1, child_path))
+        frontier = nxt
+    got = {r["node_id"]: (r["display_name"], r["level"], r["path"])
+           for r in graphs.hierarchy_paths(df).collect()}
+    assert got == want
