@@ -248,3 +248,28 @@ def test_hierarchy_paths_match_a_plain_walk(spark, specs):
     got = {r["node_id"]: (r["display_name"], r["level"], r["path"])
            for r in graphs.hierarchy_paths(df).collect()}
     assert got == want
+
+
+@settings(max_examples=10, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from("ABCDEF"), st.sampled_from("ABCDEF")), min_size=1,
+                max_size=12))
+def test_fewest_hops_match_breadth_first_search(spark, edges):
+    from freightlens.operators import graphs
+
+    routes = spark.createDataFrame(edges, "origin string, target string")
+    want = {}
+    for origin in {a for a, _ in edges}:
+        seen, frontier, hops = {origin}, [origin], 0
+        while frontier:
+            hops += 1
+            nxt = []
+            for town in frontier:
+                for a, b in edges:
+                    if a == town and b not in seen:
+                        seen.add(b)
+                        nxt.append(b)
+                        want[(origin, b)] = hops
+            frontier = nxt
+    got = {(r["origin"], r["town"]): r["hops"] for r in graphs.route_min_hops(routes).collect()}
+    assert got == want
