@@ -273,3 +273,26 @@ def test_fewest_hops_match_breadth_first_search(spark, edges):
             frontier = nxt
     got = {(r["origin"], r["town"]): r["hops"] for r in graphs.route_min_hops(routes).collect()}
     assert got == want
+
+
+@settings(max_examples=8, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from("ABCDE"), st.sampled_from("ABCDE"))
+                .filter(lambda e: e[0] < e[1]), min_size=1, max_size=10))
+def test_walk_counts_match_enumeration(spark, edges):
+    from freightlens.operators import graphs
+
+    # Edges only go forward in the alphabet, so the network has no cycle.
+    want = {}
+
+    def walk(town):
+        want[town] = want.get(town, 0) + 1
+        for a, b in edges:
+            if a == town:
+                walk(b)
+
+    for origin in {a for a, _ in edges}:
+        walk(origin)
+    routes = spark.createDataFrame(edges, "origin string, target string")
+    got = {r["town"]: r["walk_count"] for r in graphs.route_walks(routes).collect()}
+    assert got == want
