@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language, quality, substrings
+from ..session import ensure_checkpoint_dir
+from . import language, mixing, quality, substrings, vectors, warc
 from .samples import fold
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -42,3 +45,41 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = substrings.remove_repeats(_table(spark, folder, "documents"))
     joined = F.trim(F.regexp_replace("kept_text", WHITE_SPACE, " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(joined, 256).alias("kept_sha256"), "removed")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the mixture of all sources takes, and into which shards."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "source")
+    return mixing.mix_sources(documents).select("doc_id", "mix.*")
+
+
+def page_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, read the archives back and return one row per capture.
+
+    The archives are written to a new folder beside the session's checkpoints.
+    """
+    archives = f"{ensure_checkpoint_dir(spark)}/archives-{uuid.uuid4()}"
+    warc.write_archives(_table(spark, folder, "pages"), archives)
+    # A revisit has no payload of its own; its headers tell the size and digest of the one it repeats.
+    is_revisit = F.col("record_type") == "revisit"
+    records = warc.read_archives(spark, archives).withColumns({
+        "payload_bytes": F.when(is_revisit, F.regexp_extract("header", r"(?i)\bContent-Length: (\d+)", 1).cast("long"))
+        .otherwise(F.octet_length("payload").cast("long")),
+        "payload_digest": F.when(is_revisit, F.substring_index("declared_digest", ":", -1))
+        .otherwise(warc.base32_sha1(F.col("payload"))),
+        "notes": F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))}).drop("payload")
+    note = lambda name: F.regexp_extract("metadata.notes", rf"(?:^|\n){name}: (-?\d+)", 1)
+    return warc.assemble_captures(records).select(
+        F.nullif(note("page-id"), F.lit("")).cast("long").alias("page_id"),
+        "payload_bytes", "payload_digest", "record_type",
+        F.nullif(note("refers-to-page-id"), F.lit("")).cast("long").alias("refers_to"), "target_uri", "record_id")
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate vectors of equal label: links per vector and the component each belongs to."""
+    return vectors.link_vectors(_table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest whole-number inner product for every fiftieth vector."""
+    return vectors.nearest_by_product(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
