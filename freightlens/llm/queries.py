@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from . import language, mixing, quality, substrings, vectors, warc
+from . import language, mixing, neardups, pieces, quality, substrings, vectors, warc
 from .samples import fold
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -83,3 +84,22 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest whole-number inner product for every fiftieth vector."""
     return vectors.nearest_by_product(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and the one document kept of each."""
+    return neardups.near_duplicates(_table(spark, folder, "documents"))
+
+
+def default_vocabulary() -> pieces.Vocabulary:
+    """The 32,000 pieces in the folder that the environment variable TOKENIZER_DIR names."""
+    return pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives the text back."""
+    vocabulary = default_vocabulary()
+    encoded = pieces.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    return pieces.decode_texts(encoded, vocabulary).select(
+        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))

@@ -14,7 +14,7 @@ occurs in another text can repeat, and only those are then counted one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -46,14 +46,16 @@ def _anchored_windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray,
     return firsts, hashes, np.minimum(smallest[firsts], smallest[firsts + span - reach])
 
 
-def repeated_windows(documents: DataFrame, key: str, text: str, width: int) -> tuple[DataFrame, DataFrame]:
+def repeated_windows(documents: DataFrame, key: str, text: str, width: int,
+                     carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """``documents`` keyed by ``_id`` and ``_print``, and the windows to remove per document.
 
     The second frame has ``_copied`` (an earlier document has the very same
     text, so all its windows repeat) and ``_marked``, the first words of single
     repeated windows.
     """
-    source = documents.select(F.col(key).alias("_id"), F.coalesce(text, F.lit("")).alias("_text"))
+    source = documents.select(F.col(key).alias("_id"), F.coalesce(text, F.lit("")).alias("_text"),
+                              F.struct(F.lit(0).alias("_"), *carry).alias("_rest"))
     source = source.withColumn("_print", F.xxhash64("_text"))
     same = ["_id", "_print"]
 
@@ -77,9 +79,10 @@ def repeated_windows(documents: DataFrame, key: str, text: str, width: int) -> t
                 yield pa.record_batch({"_id": batch.column(0).take(taken), "_print": batch.column(1).take(taken),
                                        "_anchor": pa.array(anchor[fresh].view(np.int64))})
 
-    columns = source.select("_id", "_print", "_text")
+    # Both joins of the texts below read the same columns, so the texts are shuffled once for both.
+    columns = source.select("_id", "_print", "_text", "_rest")
     id_type = source.schema["_id"].dataType.simpleString()
-    found = columns.mapInArrow(anchors, f"_id {id_type}, _print bigint, _anchor bigint")
+    found = source.select("_id", "_print", "_text").mapInArrow(anchors, f"_id {id_type}, _print bigint, _anchor bigint")
     shared = (found.groupBy("_anchor").agg(F.min("_print").alias("_low"), F.max("_print").alias("_high"))
               .where("_low < _high").select("_anchor"))
     hints = found.join(shared, "_anchor").groupBy(*same).agg(F.collect_set("_anchor").alias("_anchors"))
@@ -101,7 +104,7 @@ def repeated_windows(documents: DataFrame, key: str, text: str, width: int) -> t
 
     candidates = (columns.join(hints, same, "left").join(copies, same, "left")
                   .where("_anchors is not null and _copied is null")
-                  .select("_id", "_print", "_text", "_anchors")
+                  .select("_id", "_print", "_text", "_anchors", "_rest")
                   .mapInArrow(windows, f"_id {id_type}, _print bigint, _at int, _window bigint"))
     firsts = (candidates.groupBy("_window").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
               .where("_first < _last").select("_window", "_first"))
@@ -111,13 +114,13 @@ def repeated_windows(documents: DataFrame, key: str, text: str, width: int) -> t
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text",
-                   width: int = WINDOW_WORDS) -> DataFrame:
+                   width: int = WINDOW_WORDS, carry: Sequence[str] = ()) -> DataFrame:
     """Cut every word covered by a window that also starts in a document with a smaller key.
 
     Returns one row per document: the key, ``kept_text`` (the text without the
     removed words and the white space after them), ``n_words``, ``n_removed``
     and ``removed``, the maximal intervals of removed words as structs
-    ``(first, last)``. Windows are judged on the input, not on what is left.
+    ``(first, last)``, followed by the columns named in ``carry``. Windows are judged on the input, not on what is left.
 
     Null texts count as empty. Texts shorter than a window lose nothing. Rows
     with equal keys do not remove each other's words, and rows without a key
@@ -125,7 +128,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     hashes after their anchors matched, so a chance match is below one in ten
     million windows even among 10**12 repeated ones.
     """
-    columns, marks = repeated_windows(documents, key, text, width)
+    columns, marks = repeated_windows(documents, key, text, width, carry)
 
     @F.arrow_udf("kept string, removed array<struct<first:int,last:int>>")
     def cut(texts: pa.Array, marked: pa.Array, copied: pa.Array) -> pa.Array:
@@ -166,4 +169,4 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
         F.col("_id").alias(key), F.coalesce("_cut.kept", "_text").alias("kept_text"),
         word_count("_text").cast("long").alias("n_words"),
         F.aggregate(removed, F.lit(0).cast("long"), lambda n, x: n + x["last"] - x["first"] + 1).alias("n_removed"),
-        removed.alias("removed"))
+        removed.alias("removed"), *[F.col("_rest")[name].alias(name) for name in carry])

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .blocks import pair_blocks
 from .components import connected_components
 from .samples import sample_rows
 
@@ -97,7 +98,6 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
 
     @F.arrow_udf("array<int>")
     def lists(column: pa.Array) -> pa.Array:
-        found = []
         lengths = np.array([len(x) for x in column])
         result = np.zeros((len(column), len(pair_at)), dtype=np.int32)
         for size in np.unique(lengths):
@@ -108,14 +108,8 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         return pa.ListArray.from_arrays(pa.array(np.arange(len(column) + 1, dtype=np.int32) * len(pair_at)), found)
 
     listed = classes.withColumn("_list", F.explode(lists("_vector")))
-    lengths = listed.groupBy("_group", "_list").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    blocks = F.ceil(F.col("_n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("_class"), F.col("_blocks")).cast("int")
-    # A block pair (i, j), i <= j, is one task's work; a row goes to every pair that its block is part of.
-    listed = (listed.join(lengths, ["_group", "_list"]).withColumn("_blocks", blocks).withColumn("_own", own)
-              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-              .withColumns({"_i": F.least("_own", "_other"), "_j": F.greatest("_own", "_other")})
-              .select("_group", "_list", "_i", "_j", "_own", "_class", "_copies", "_vector"))
+    listed = pair_blocks(listed, ["_group", "_list"], "_class", BLOCK).select(
+        "_group", "_list", "_i", "_j", "_own", "_class", "_copies", "_vector")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("_class")
