@@ -22,7 +22,8 @@ from .substrings import word_count
 
 MAX_PASSES = 3
 BLOCK_DOCUMENTS = 256
-MAX_BLOCKS = 4096
+MAX_BLOCKS = 65_536
+SHARD_WORDS = 4_000_000
 CYCLE = (1, 2, 3)
 
 
@@ -76,12 +77,13 @@ def _fill(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(documents: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                shards: int = 64, seed: int = 1) -> DataFrame:
+                shards: int | None = None, seed: int = 1) -> DataFrame:
     """Add ``mix``, a struct that says how often each document is taken and into which shards.
 
     Fields: ``size`` (words), ``source_size``, ``target`` (words to take of the
     source), ``taken`` (words taken, repeats counted) and ``shards`` (one entry
-    per copy). Each source misses its target by less than its smallest document
+    per copy). Without a number of ``shards`` there is one for every
+    ``SHARD_WORDS`` words, so shards keep their size as the data grow. Each source misses its target by less than its smallest document
     left out. Null texts have no words, null sources form one source, rows with
     equal keys are taken alike, and a column named ``mix`` is replaced.
     """
@@ -120,13 +122,17 @@ def mix_sources(documents: DataFrame, key: str = "doc_id", text: str = "text", s
               .withColumn("_draws", F.col("_passes") + (F.col("_whole") | F.col("_part")).cast("int"))
               .checkpoint())
     drawn = {row._name: row.n for row in blocks.groupBy("_name").agg(F.sum("_draws").alias("n")).collect()}
+    shards = shards or max(1, min(sum(row[1] for row in plan) // SHARD_WORDS, sum(drawn.values()) // 4))
     quotas = split_quotas(np.array([drawn[row[0]] for row in plan]), shards, seed)
-    dealt = spark.createDataFrame([(row[0], column.tolist()) for row, column in zip(plan, np.cumsum(quotas, 0).T)],
-                                  "_name string, _dealt array<long>")
+    shard, column = np.nonzero(quotas)
+    ends = np.cumsum(quotas, 0)[shard, column]
+    dealt = spark.createDataFrame(pd.DataFrame({
+        "_name": [plan[i][0] for i in column], "_shard": shard, "_from": ends - quotas[shard, column] + 1, "_to": ends}),
+        "_name string, _shard int, _from int, _to int")
+    dealt = dealt.select("_name", "_shard", F.explode(F.sequence("_from", "_to")).alias("_turn"))
     turn = Window.partitionBy("_name").orderBy(F.xxhash64(F.lit(seed + 2), "_block", "_pass"), "_block", "_pass")
     dealt = (blocks.where("_draws > 0").withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_draws"))))
-             .withColumn("_turn", F.row_number().over(turn)).join(dealt, "_name")
-             .withColumn("_shard", F.size(F.filter("_dealt", lambda upto: upto < F.col("_turn"))))
+             .withColumn("_turn", F.row_number().over(turn)).join(dealt, ["_name", "_turn"])
              .groupBy("_name", "_block")
              .agg(F.transform(F.array_sort(F.collect_list(F.struct("_pass", "_shard"))),
                               lambda x: x["_shard"]).alias("_shards"), F.first("_part").alias("_part")))
