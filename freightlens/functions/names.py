@@ -19,7 +19,8 @@ def concat_names(df: DataFrame, name: str, order_by: str, group_by: list[str],
 
     The fold runs in two steps so that no task sorts a whole group: rows are
     first folded per (group, ``order_by`` prefix), in parallel, and the chunk
-    texts are then joined in prefix order. Byte order of prefixes agrees with
+    texts are then joined in prefix order; a chunk without names adds nothing,
+    not even a separator. Byte order of prefixes agrees with
     byte order of the whole values, so the result equals one ordered fold.
     """
     prefix = F.substring(F.col(order_by), 1, chunk_prefix).alias("_chunk")
@@ -30,7 +31,7 @@ def concat_names(df: DataFrame, name: str, order_by: str, group_by: list[str],
                           f"WITHIN GROUP (ORDER BY `{order_by}`)").alias("_text")))
     pieces = F.array_sort(F.collect_list(F.struct(
         F.coalesce(F.col("_chunk"), F.lit("")).alias("k"), F.col("_chunk").isNotNull().alias("n"),
-        F.coalesce(F.col("_text"), F.lit("")).alias("t"))))
+        F.col("_text").alias("t"))))
     return (chunks.groupBy(*group_by)
             .agg(F.sum("_names").cast("bigint").alias("name_count"), pieces.alias("_pieces"))
             .select(*group_by, "name_count",
@@ -50,23 +51,9 @@ def normalize_name(text: str | None) -> str | None:
     return folded or None
 
 
-def _normalizer():
-    # Built inside a function so that the batch function travels to the Python
-    # workers by value and needs nothing from this package there.
-    def normalize_batch(names: pd.Series) -> pd.Series:
-        import unicodedata as ud
-
-        def one(value):
-            if not isinstance(value, str):
-                return None
-            folded = " ".join(ud.normalize("NFC", value).split()).lower()
-            return folded or None
-
-        return names.map(one)
-
-    return F.pandas_udf(normalize_batch, T.StringType())
-
-
 def normalized_name(column):
     """Vectorized ``normalize_name`` of a string column, evaluated on Arrow batches."""
-    return _normalizer()(column)
+    def normalize_batch(names: pd.Series) -> pd.Series:
+        return names.map(lambda name: normalize_name(name) if isinstance(name, str) else None)
+
+    return F.pandas_udf(normalize_batch, T.StringType())(column)

@@ -165,16 +165,17 @@ def _predict_medians(train: DataFrame, score: DataFrame, keys: list[str]) -> Dat
 
 def transit_time_model(shipments: DataFrame, parcels: DataFrame, receptions: DataFrame,
                        cutoff: dt.date = dt.date(2024, 7, 1),
-                       validation_days: int = 182) -> DataFrame:
+                       validation_days: int = 182, validations: int = 3,
+                       least_gain: float = 0.03) -> DataFrame:
     """Predict days from shipping to first reception for shipments from ``cutoff`` on.
 
-    Candidate predictors are medians of the training transit days per
-    destination, per destination and label, per destination and ship
-    quarter, and per destination and parcel-count band, each falling back to
-    the destination's and then the overall median. The candidate with the
-    lowest mean absolute error on the last ``validation_days`` of training
-    (fitted on the earlier part) is refitted on all training shipments and
-    scores the shipments from ``cutoff`` on. Receptions only supply labels.
+    The baseline is the median of the training transit days per destination, and
+    the overall median for a destination without any. Candidates refine it by
+    label, ship quarter, or the number of parcels in powers of two. Each is scored
+    on several later parts of the training time, fitted on what came before. One
+    replaces the baseline only if its mean absolute error is lower by
+    ``least_gain`` on every part; otherwise chance would decide on small tables.
+    Receptions only supply labels.
     """
     counts = (distinct_parcels(parcels).groupBy("shipment_id")
               .agg(F.count(F.lit(1)).alias("parcel_count")))
@@ -182,8 +183,7 @@ def transit_time_model(shipments: DataFrame, parcels: DataFrame, receptions: Dat
                 .join(counts, "shipment_id", "left")
                 .select("shipment_id", "destination_id", "label", "ship_date", "transit_days",
                         F.quarter("ship_date").alias("quarter"),
-                        F.least(F.coalesce("parcel_count", F.lit(0)), F.lit(20))
-                        .alias("parcel_band")))
+                        F.floor(F.log2(F.coalesce("parcel_count", F.lit(0)) + 1)).alias("parcel_band")))
     # Every candidate is fitted and scored on these rows (one per received
     # shipment); they are written once instead of re-deriving them from parcels.
     ensure_checkpoint_dir(shipments.sparkSession)
@@ -191,18 +191,23 @@ def transit_time_model(shipments: DataFrame, parcels: DataFrame, receptions: Dat
     cut = F.lit(cutoff).cast("timestamp_ntz")
     train = examples.where(F.col("ship_date") < cut)
     test = examples.where(F.col("ship_date") >= cut)
-    split = F.lit(cutoff - dt.timedelta(days=validation_days)).cast("timestamp_ntz")
-    fit, hold = train.where(F.col("ship_date") < split), train.where(F.col("ship_date") >= split)
     candidates = {"destination": [], "label": ["destination_id", "label"],
                   "quarter": ["destination_id", "quarter"],
                   "parcels": ["destination_id", "parcel_band"]}
-    errors = {}
-    for name, keys in candidates.items():
-        scored = _predict_medians(fit, hold, keys)
-        errors[name] = scored.agg(F.avg(F.abs(F.col("predicted_days") - F.col("transit_days")))
-                                  ).first()[0]
-    finite = {k: v for k, v in errors.items() if v is not None}
-    best = min(finite, key=finite.get) if finite else "destination"
+    gains: dict[str, list[float]] = {name: [] for name in candidates}
+    for part in range(validations, 0, -1):
+        start, end = (F.lit(cutoff - dt.timedelta(days=validation_days * n)).cast("timestamp_ntz")
+                      for n in (part, part - 1))
+        fit = train.where(F.col("ship_date") < start)
+        hold = train.where((F.col("ship_date") >= start) & (F.col("ship_date") < end))
+        errors = {name: _predict_medians(fit, hold, keys).agg(
+            F.avg(F.abs(F.col("predicted_days") - F.col("transit_days")))).first()[0]
+            for name, keys in candidates.items()}
+        base = errors["destination"]
+        for name, error in errors.items():
+            gains[name].append(1 - error / base if base and error is not None else 0.0)
+    clear = {name: sum(gain) for name, gain in gains.items() if min(gain) >= least_gain}
+    best = max(clear, key=clear.get) if clear else "destination"
     return _predict_medians(train, test, candidates[best]).select("shipment_id", "predicted_days")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import dec, month_name, month_start, period_columns, round2, zero
 from .common import distinct_payments
+from .enrich import link_previous_period
 
 # First accounting month of the cash chain.
 DEFAULT_START = dt.date(2021, 9, 1)
@@ -222,3 +223,28 @@ def daily_cash_movements(payments: DataFrame, container_payments: DataFrame,
     return (moves.groupBy("day")
             .agg(receipts.alias("receipts"), spending.alias("spending"))
             .withColumn("net", dec(F.col("receipts") - F.col("spending"), 38, 2)))
+
+
+def budget_month_links(budgets: DataFrame, start: dt.date = DEFAULT_START) -> DataFrame:
+    """Each budget month, the month its cash is carried forward from, and whether that one has a budget.
+
+    ``previous_found`` is false where the chain of months is broken, and for the
+    first accounting month, which has no previous one.
+    """
+    months = budgets.select(month_start("budget_date").alias("period")).dropna().distinct()
+    known = months.select(F.col("period").alias("previous_period"), F.lit(True).alias("_found"))
+    return (link_previous_period(months, start).join(known, "previous_period", "left")
+            .select("period", "previous_period", F.coalesce("_found", F.lit(False)).alias("previous_found")))
+
+
+def seasonal_month_totals(costs: DataFrame, payments: DataFrame) -> DataFrame:
+    """Shipment and payment totals per month of the year, all years merged.
+
+    A row with a NULL month gathers what is undated on either side.
+    """
+    sums = [c for c in SHIPMENT_MEASURES if not c.endswith("_count")] + ["receipts"]
+    both = monthly_shipments(costs, merge_years=True).unionByName(
+        monthly_payments(payments, merge_years=True), allowMissingColumns=True)
+    counts = [zero(F.sum(c)).cast("bigint").alias(c) for c in ("parcel_count", "shipment_count", "payment_count")]
+    total = both.groupBy("month", "month_name").agg(*counts, *[dec(F.sum(c), 38, 2).alias(c) for c in sums])
+    return total.select("month", "month_name", *SHIPMENT_MEASURES, "payment_count", "receipts")

@@ -3,14 +3,14 @@
 Each run merges one batch of new parcels, expenses and receptions. The batch's
 contribution is first reduced to per-shipment deltas, written under the
 batch's own partition of three delta tables; only the shipments a batch
-touches are then recomputed, from the deltas of all batches merged so far, and
+touches are then recomputed, from its own deltas and those of all merged batches, and
 upserted into the cost table. A batch is recorded as merged only after its
 upsert. Rerunning a batch, whether recorded or interrupted midway, rewrites the
 same deltas and the same rows, so nothing is lost or counted twice.
 
-Parcels may be re-sent in a later batch; the ids of parcels already taken are
-kept in a partition per batch, and a batch's parcels are reduced to those not
-seen in earlier batches.
+Batches may be merged in any order. Parcels may be re-sent in another batch; the
+ids of parcels already taken are kept in a partition per batch, and a batch's
+parcels are reduced to those no merged batch has taken.
 """
 
 from __future__ import annotations
@@ -43,15 +43,18 @@ class ShipmentCostMerger:
         base = f"{self.root}/{name}"
         return base if batch is None else f"{base}/batch={batch}"
 
-    def _read(self, name: str, upto: int) -> DataFrame | None:
+    def _read(self, name: str, batches: set[int]) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self._path(name)).where(F.col("batch") <= upto)
+            return self.spark.read.parquet(self._path(name)).where(F.col("batch").isin(sorted(batches)))
         except AnalysisException:
             return None
 
     def merged_batches(self) -> set[int]:
-        log = self._read("merged", 1 << 30)
-        return set() if log is None else {r["batch"] for r in log.select("batch").collect()}
+        try:
+            log = self.spark.read.parquet(self._path("merged"))
+        except AnalysisException:
+            return set()
+        return {r["merged"] for r in log.select("merged").collect()}
 
     def table(self) -> DataFrame:
         return self.costs.read()
@@ -71,12 +74,13 @@ class ShipmentCostMerger:
     def merge(self, batch: int, parcels: DataFrame, expenses: DataFrame,
               receptions: DataFrame) -> bool:
         """Merge one batch; returns False when the batch was merged before."""
-        if batch in self.merged_batches():
+        merged = self.merged_batches()
+        if batch in merged:
             return False
         if not self.costs.exists():
             self._initialize()
 
-        seen = self._read("parcels_seen", batch - 1)
+        seen = self._read("parcels_seen", merged)
         fresh = distinct_parcels(parcels)
         if seen is not None:
             fresh = fresh.join(seen.select("parcel_id"), "parcel_id", "left_anti")
@@ -98,9 +102,9 @@ class ShipmentCostMerger:
             list(pool.map(write, outputs))
         fresh.unpersist()
 
-        parcel_d = self._read("parcel_deltas", batch)
-        expense_d = self._read("expense_deltas", batch)
-        reception_d = self._read("reception_deltas", batch)
+        parcel_d = self._read("parcel_deltas", merged | {batch})
+        expense_d = self._read("expense_deltas", merged | {batch})
+        reception_d = self._read("reception_deltas", merged | {batch})
         this_batch = F.col("batch") == batch
         touched = (parcel_d.where(this_batch).select("shipment_id")
                    .unionByName(expense_d.where(this_batch).select("shipment_id"))
@@ -131,6 +135,6 @@ class ShipmentCostMerger:
         unassigned = ship_ops.rounded_unassigned_row(self.shipments, self.destinations, unmatched)
         self.costs.upsert(ship_ops.with_other_costs(changed.unionByName(unassigned), other_costs))
 
-        (self.spark.createDataFrame([(batch,)], "merged int").write.mode("overwrite")
+        (self.spark.createDataFrame([(batch,)], "merged long").write.mode("overwrite")
          .parquet(self._path("merged", batch)))
         return True

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,14 @@ from ..session import output_dir
 
 
 def source_tag(base_dir: str) -> str:
-    """A folder-safe tag naming the export a result was built from."""
-    last = base_dir.rstrip("/").rsplit("/", 1)[-1] or "export"
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", last)
+    """A folder-safe tag naming the export a result was built from.
+
+    The folder's name makes it readable and a hash of the whole path makes it
+    unique, so exports of one date from two places keep separate results.
+    """
+    path = base_dir.rstrip("/")
+    last = re.sub(r"[^A-Za-z0-9_.-]", "_", path.rsplit("/", 1)[-1]) or "export"
+    return f"{last}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
 
 
 def result_path(spark: SparkSession, base_dir: str, name: str) -> str:

@@ -230,6 +230,15 @@ def monthly_budget(spark: SparkSession, base_dir: str) -> DataFrame:
     return treasury.monthly_budget(_tables(spark, base_dir).budgets)
 
 
+def link_previous_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    return treasury.budget_month_links(_tables(spark, base_dir).budgets)
+
+
+def seasonal_month_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables = _tables(spark, base_dir)
+    return treasury.seasonal_month_totals(_shipment_costs(tables), tables.payments)
+
+
 def monthly_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
     return treasury.monthly_shipments(_shipment_costs(_tables(spark, base_dir)))
 

@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Lineage cuts are whole copies of intermediate tables; drop each once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (ids already seen, running totals) grows with the number
     # of distinct keys; RocksDB keeps it on local disk instead of the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":

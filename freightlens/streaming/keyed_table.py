@@ -1,71 +1,80 @@
 """A Parquet table holding one row per key, kept current by upserts.
 
-Rows are spread over hash buckets of the key, stored as partition folders. An
-upsert reads only the buckets its changes touch, replaces the rows of the
-changed keys, and overwrites just those buckets (dynamic partition overwrite),
-so its cost follows the size of the change, not of the table. Each bucket is
-written by one task as one file, so an upsert adds no more files than buckets. Replacing whole
-rows makes an upsert idempotent: applying the same changes twice, as a
-restarted stream may, leaves the same table.
+An upsert writes only the changed rows, into a new folder, and then appends one
+row to the table's log that names the folder. Folders not named there don't
+exist for a reader, so a run that stops at any moment leaves the table as it was,
+and nothing is ever overwritten. A reader takes the latest row of each key. After
+``fold_after`` upserts the latest rows are written as a new starting point, so
+reads stay short. Applying the same changes twice, as a restarted stream may,
+leaves the same table.
+
+Folders that a newer starting point has replaced are left to the storage's
+retention rules; the log tells which ones are in use.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
-
-BUCKET = "_bucket"
+VERSION = "_version"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], fold_after: int = 16):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.buckets = buckets
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        self.fold_after = fold_after
 
-    def exists(self) -> bool:
+    def _parts(self) -> list:
+        """Log rows in use, oldest first: the last starting point and the changes since."""
         try:
-            self.spark.read.parquet(self.path).schema
-            return True
+            log = self.spark.read.parquet(f"{self.path}/log").orderBy("version").collect()
         except AnalysisException:
-            return False
+            return []
+        start = max((i for i, part in enumerate(log) if part.whole), default=0)
+        return log[start:]
+
+    def exists(self) -> bool:
+        return bool(self._parts())
+
+    def _latest(self, parts: list) -> DataFrame:
+        rows = None
+        for part in parts:
+            own = self.spark.read.parquet(f"{self.path}/{part.folder}").withColumn(VERSION, F.lit(part.version))
+            rows = own if rows is None else rows.unionByName(own)
+        if len(parts) == 1:
+            return rows.drop(VERSION)
+        columns = [name for name in rows.columns if name != VERSION]
+        latest = rows.groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.keys]).agg(
+            F.max_by(F.struct(*columns), VERSION).alias("_row"))
+        return latest.select("_row.*")
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(BUCKET)
+        return self._latest(self._parts())
+
+    def _add(self, rows: DataFrame, version: int, whole: bool) -> None:
+        folder = f"rows-{version}-{uuid.uuid4()}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        # One task writes the log row as one file, so it appears at once or not at all.
+        (self.spark.createDataFrame([(version, folder, whole)], "version long, folder string, whole boolean")
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/log"))
 
     def initialize(self, rows: DataFrame) -> None:
         """Write the starting rows, replacing any earlier table."""
-        (rows.withColumn(BUCKET, self._bucket()).repartition(BUCKET)
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(self.path))
+        parts = self._parts()
+        self._add(rows, parts[-1].version + 1 if parts else 0, True)
 
     def upsert(self, changes: DataFrame) -> None:
         """Replace (or add) the rows of the keys in ``changes``; NULL keys match NULL."""
-        if not self.exists():
+        parts = self._parts()
+        if not parts:
             self.initialize(changes)
             return
-        changed = changes.withColumn(BUCKET, self._bucket())
-        touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        current = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-        keys = changed.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys]).distinct()
-        same_key = reduce(lambda a, b: a & b,
-                          [current[k].eqNullSafe(keys[f"_new_{k}"]) for k in self.keys])
-        kept = current.join(keys, same_key, "left_anti")
-        merged = kept.unionByName(changed.select(*current.columns))
-        # The merged rows are written to the checkpoint folder before the
-        # buckets they were read from are overwritten.
-        ensure_checkpoint_dir(self.spark)
-        merged = merged.checkpoint(eager=True)
-        (merged.repartition(BUCKET)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        self._add(changes, parts[-1].version + 1, False)
+        if len(parts) >= self.fold_after:
+            self.initialize(self.read())
