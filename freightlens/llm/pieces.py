@@ -20,7 +20,7 @@ from .words import BYTE_BASE, _range_hashes, segments, text_bytes
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
 BATCH_WORDS = 8192
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 WINDOW = 1024
 
 # Encoded words of this process by vocabulary; a worker keeps them between its tasks.
