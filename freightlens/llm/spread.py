@@ -1,0 +1,35 @@
+"""Joins whose hottest keys are spread over many tasks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+PARTS = 1000
+
+
+def hot_parts(counted: DataFrame, keys: list[str], parts: int = PARTS) -> DataFrame:
+    """Keys that hold over ``2 / parts`` of all rows, and over how many tasks to spread each.
+
+    ``counted`` has one row per key with its number of rows ``_n``. At most
+    ``parts / 2`` keys can be that hot, so the result is always small enough to
+    broadcast or collect. A key gets one part for each ``1 / parts`` of the rows.
+    """
+    total = counted.agg(F.sum("_n")).first()[0] or 0
+    share = F.floor(F.col("_n") * parts / F.lit(max(total, 1))).cast("int")
+    return counted.select(*keys, share.alias("_parts")).where("_parts > 1")
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``counted``, which has one row per key and its number of rows ``_n``.
+
+    The rows of a hot key are dealt to several tasks by a hash of ``spread_by``,
+    and the key's one counted row is repeated for each of them. No other row is
+    repeated. ``_n`` stays in the result. ``counted`` is read three times, so
+    checkpoint it first.
+    """
+    hot = F.broadcast(hot_parts(counted, keys))
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_part", F.pmod(F.xxhash64(spread_by), parts).cast("int"))
+    repeated = counted.join(hot, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.drop("_parts").join(repeated.drop("_parts"), [*keys, "_part"], how).drop("_part")

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+from .spread import hot_parts, join_counted
 from .words import Words, find_words, segments, window_hashes
 
 WINDOW_WORDS = 50
@@ -54,6 +56,7 @@ def repeated_windows(documents: DataFrame, key: str, text: str, width: int,
     text, so all its windows repeat) and ``_marked``, the first words of single
     repeated windows.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     source = documents.select(F.col(key).alias("_id"), F.coalesce(text, F.lit("")).alias("_text"),
                               F.struct(F.lit(0).alias("_"), *carry).alias("_rest"))
     source = source.withColumn("_print", F.xxhash64("_text"))
@@ -61,8 +64,10 @@ def repeated_windows(documents: DataFrame, key: str, text: str, width: int,
 
     # Whole copies: one narrow row per document decides, so their windows need no counting.
     prints = source.select("_id", "_print", F.xxhash64(F.lit("second hash"), "_text").alias("_print2"))
-    groups = prints.groupBy("_print", "_print2").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
-    copies = (prints.join(groups.where("_first < _last"), ["_print", "_print2"])
+    groups = prints.groupBy("_print", "_print2").agg(
+        F.min("_id").alias("_first"), F.max("_id").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    groups = groups.where("_first < _last").drop("_last").checkpoint()
+    copies = (join_counted(prints, groups, ["_print", "_print2"], "_id")
               .where("_first < _id").select(*same).distinct().withColumn("_copied", F.lit(True)))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,9 +88,15 @@ def repeated_windows(documents: DataFrame, key: str, text: str, width: int,
     columns = source.select("_id", "_print", "_text", "_rest")
     id_type = source.schema["_id"].dataType.simpleString()
     found = source.select("_id", "_print", "_text").mapInArrow(anchors, f"_id {id_type}, _print bigint, _anchor bigint")
-    shared = (found.groupBy("_anchor").agg(F.min("_print").alias("_low"), F.max("_print").alias("_high"))
-              .where("_low < _high").select("_anchor"))
-    hints = found.join(shared, "_anchor").groupBy(*same).agg(F.collect_set("_anchor").alias("_anchors"))
+    shared = (found.groupBy("_anchor")
+              .agg(F.min("_print").alias("_low"), F.max("_print").alias("_high"), F.count(F.lit(1)).alias("_n"))
+              .where("_low < _high").select("_anchor", "_n").checkpoint())
+    hints = join_counted(found, shared, ["_anchor"], "_id").groupBy(*same).agg(F.collect_set("_anchor").alias("_anchors"))
+
+    # A window occurs at most as often as its anchor, so the hot anchors tell which windows to spread.
+    hot = sorted((row["_anchor"] % (1 << 64), row["_parts"]) for row in hot_parts(shared, ["_anchor"]).collect())
+    hot_anchors = np.array([anchor for anchor, _ in hot] + [np.iinfo(np.uint64).max], dtype=np.uint64)
+    parts_of_hot = np.array([parts for _, parts in hot] + [1], dtype=np.int32)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,18 +108,23 @@ def repeated_windows(documents: DataFrame, key: str, text: str, width: int,
                 wanted = np.unique(hinted.flatten().to_numpy().view(np.uint64))
                 kept = np.isin(anchor, wanted)
                 taken = pa.array(row[kept] + first)
+                place = np.searchsorted(hot_anchors, anchor[kept])
+                parts = np.where(hot_anchors[place] == anchor[kept], parts_of_hot[place], np.int32(1))
                 yield pa.record_batch({
                     "_id": batch.column(0).take(taken), "_print": batch.column(1).take(taken),
                     "_at": pa.array((firsts - words.offsets[:-1][row])[kept].astype(np.int32)),
-                    "_window": pa.array(hashes[kept].view(np.int64))})
+                    "_window": pa.array(hashes[kept].view(np.int64)), "_parts": pa.array(parts)})
 
     candidates = (columns.join(hints, same, "left").join(copies, same, "left")
                   .where("_anchors is not null and _copied is null")
                   .select("_id", "_print", "_text", "_anchors", "_rest")
-                  .mapInArrow(windows, f"_id {id_type}, _print bigint, _at int, _window bigint"))
-    firsts = (candidates.groupBy("_window").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
-              .where("_first < _last").select("_window", "_first"))
-    marked = (candidates.join(firsts, "_window").where("_first < _id")
+                  .mapInArrow(windows, f"_id {id_type}, _print bigint, _at int, _window bigint, _parts int"))
+    firsts = (candidates.groupBy("_window")
+              .agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"), F.max("_parts").alias("_parts"))
+              .where("_first < _last")
+              .select("_window", "_first", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part")))
+    dealt = candidates.withColumn("_part", F.pmod(F.xxhash64("_id"), "_parts").cast("int")).drop("_parts")
+    marked = (dealt.join(firsts, ["_window", "_part"]).where("_first < _id")
               .groupBy(*same).agg(F.collect_list("_at").alias("_marked")))
     return columns, marked.join(copies, same, "full")
 
