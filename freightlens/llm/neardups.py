@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from .blocks import pair_blocks
 from .components import connected_components
+from .spread import join_counted
 from .words import find_words, mix, segments, window_hashes
 
 SHINGLE_WORDS = 5
@@ -148,10 +150,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     Documents without words or without a key are groups of their own. Rows that
     repeat a key are one document, so all of them are kept or none.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     rows = documents.select(F.col(key).cast("long").alias("_id"), F.coalesce(text, F.lit("")).alias("_text"))
     rows = rows.withColumns({"_print": F.xxhash64("_text"), "_print2": F.xxhash64(F.lit("second hash"), "_text")})
     prints, same = rows.select("_id", "_print", "_print2"), ["_print", "_print2"]
-    copies = (prints.groupBy(*same).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
+    copies = prints.groupBy(*same).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").checkpoint()
 
     @F.arrow_udf("array<bigint>")
     def sketch(texts: pa.Array) -> pa.Array:
@@ -197,7 +200,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     links = members.groupBy("_sketch", "_list", "_i", "_j").applyInArrow(compare, "a bigint, b bigint")
     components = connected_components(links)
     worded = F.col("_text").rlike(r"[^\x20\x09-\x0D]")
-    whole = (rows.select("_id", *same, worded.alias("_worded")).join(copies, same, "left")
+    whole = (join_counted(rows.select("_id", *same, worded.alias("_worded")), copies, same, "_id", "left")
              .withColumn("_class", F.when(F.col("_worded") & F.col("_id").isNotNull(), F.coalesce("_first", "_id"))
                          .otherwise(F.col("_id")))
              .join(components, F.col("_class") == F.col("node"), "left"))
