@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from .blocks import pair_blocks
 from .components import connected_components
 from .spread import join_counted
 from .words import find_words, mix, segments, window_hashes
@@ -137,13 +136,37 @@ def group_members(sequences: list[np.ndarray], similarity: float) -> np.ndarray:
     return roots
 
 
+def _pairs_left(placed: DataFrame, components: DataFrame, lists: list[str], block: int) -> DataFrame:
+    """Places where members of long lists still meet: those that no chain of links joins yet.
+
+    ``placed`` has the members of lists longer than a block. The largest component
+    of a list needs no comparison within itself, so its members meet only the
+    others. Each member gets its own block and the range of blocks it meets.
+    """
+    classes = (placed.join(components, F.col("_id") == F.col("node"), "left")
+               .select("_id", *lists, F.coalesce("component", "_id").alias("_class")))
+    sizes = classes.groupBy(*lists, "_class").agg(F.count(F.lit(1)).alias("_size"))
+    largest = (sizes.groupBy(*lists).agg(F.max(F.struct("_size", "_class")).alias("_main"), F.sum("_size").alias("_n"))
+               .where("_main._size < _n").checkpoint())
+    mains = F.ceil(F.col("_main._size") / block).cast("int")
+    others = F.ceil((F.col("_n") - F.col("_main._size")) / block).cast("int")
+    is_main, order = F.col("_class") == F.col("_main._class"), F.xxhash64("_id", "_sketch")
+    return join_counted(classes, largest, lists, "_id").select(
+        "_id", *lists, F.when(is_main, F.pmod(order, mains)).otherwise(mains + F.pmod(order, others)).cast("int").alias("_own"),
+        F.when(is_main, mains).otherwise(0).alias("_from"), (mains + others - 1).alias("_to"))
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text",
-                    similarity: float = SIMILARITY) -> DataFrame:
+                    similarity: float = SIMILARITY, block: int = BLOCK) -> DataFrame:
     """Group documents whose aligned five-word shingles are at least ``similarity`` alike.
 
     Returns the key, ``class_id`` (the smallest key of the group, reached through
     any chain of links) and ``kept`` (whether the document is that one). Exact
     copies are grouped by their hash first and only one of them is compared.
+    Lists of texts that agree in a sketch are cut into blocks of about ``block``
+    texts. Each block is compared within itself, and then only texts that no chain
+    of links joins yet are compared across blocks, so a large group of near copies
+    costs about as many comparisons as it has members.
     With eight sketches a pair of similarity 0.8 is missed about once in 4,000
     times and more similar pairs far less often.
 
@@ -179,12 +202,12 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     sketches = rows.where("_id is not null").select("_id", "_print", "_print2", sketch("_text").alias("_sketches"))
     one_each = sketches.groupBy(*same).agg(F.min("_id").alias("_id"), F.first("_sketches").alias("_sketches"))
-    listed = one_each.select("_id", F.posexplode("_sketches").alias("_sketch", "_list"))
-    listed = pair_blocks(listed, ["_sketch", "_list"], "_id", BLOCK)
-    places = listed.groupBy("_id").agg(F.collect_set(F.struct("_sketch", "_list", "_i", "_j")).alias("_places"))
-    members = (rows.select("_id", "_text").join(places, "_id")
-               .select("_id", sequence("_text").alias("_sequence"), "_places")
-               .select("_id", "_sequence", F.explode("_places").alias("_place")).select("_id", "_sequence", "_place.*"))
+    lists = ["_sketch", "_list"]
+    listed = one_each.select("_id", "_sketches").checkpoint().select("_id", F.posexplode("_sketches").alias(*lists))
+    lengths = listed.groupBy(*lists).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").checkpoint()
+    # Every sketch cuts its lists differently, so blocks of one group overlap from sketch to sketch.
+    own = F.pmod(F.xxhash64("_id", "_sketch"), F.ceil(F.col("_n") / block)).cast("int")
+    placed = join_counted(listed, lengths, lists, "_id").withColumn("_own", own).checkpoint()
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("_id")
@@ -197,8 +220,21 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         roots = ids[group_members(sequences, similarity)]
         return pa.table({"a": ids[roots != ids], "b": roots[roots != ids]})
 
-    links = members.groupBy("_sketch", "_list", "_i", "_j").applyInArrow(compare, "a bigint, b bigint")
-    components = connected_components(links)
+    def links(places: DataFrame) -> DataFrame:
+        """Links found where members meet; ``places`` has their own block and the range of blocks they meet."""
+        held = places.groupBy("_id").agg(F.collect_set(F.struct(*lists, "_own", "_from", "_to")).alias("_places"))
+        members = (rows.select("_id", "_text").join(held, "_id")
+                   .select("_id", sequence("_text").alias("_sequence"), "_places")
+                   .select("_id", "_sequence", F.explode("_places").alias("_place")).select("_id", "_sequence", "_place.*")
+                   .withColumn("_other", F.explode(F.sequence("_from", "_to")))
+                   .withColumns({"_i": F.least("_own", "_other"), "_j": F.greatest("_own", "_other")})
+                   .select("_id", "_sequence", *lists, "_i", "_j"))
+        return members.groupBy(*lists, "_i", "_j").applyInArrow(compare, "a bigint, b bigint")
+
+    components = connected_components(links(placed.withColumns({"_from": F.col("_own"), "_to": F.col("_own")})))
+    left = _pairs_left(placed.where(F.col("_n") > block), components, lists, block).checkpoint()
+    if not left.isEmpty():
+        components = connected_components(links(left).union(components))
     worded = F.col("_text").rlike(r"[^\x20\x09-\x0D]")
     whole = (join_counted(rows.select("_id", *same, worded.alias("_worded")), copies, same, "_id", "left")
              .withColumn("_class", F.when(F.col("_worded") & F.col("_id").isNotNull(), F.coalesce("_first", "_id"))

@@ -50,6 +50,18 @@ def test_groups(spark, words):
     assert len(found) == len(rows) and all(r.kept == (r.doc_id == r.class_id) for r in found)
 
 
+def test_long_lists_are_compared_across_blocks(spark, words):
+    """One large group, strangers that share a passage with it, and a chain, in blocks far smaller than their lists."""
+    base = words(1, 200)
+    rows = [(1000 - i, edit(base, i % 9, i)) for i in range(150)]
+    rows += [(2000 + i, base + " " + words(50 + i, 90)) for i in range(40)]
+    chain = words(3, 200).split()
+    rows += [(3000 + i, " ".join(chain[6 * i:6 * i + 110])) for i in range(15)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    for block in (4, 30):
+        assert {r.doc_id: r.class_id for r in near_duplicates(frame, block=block).collect()} == expected(rows)
+
+
 def test_odd_keys(spark, words):
     rows = [(None, words(1, 50)), (None, words(1, 50)), (4, words(1, 50)), (4, words(1, 50)), (9, words(1, 50))]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
