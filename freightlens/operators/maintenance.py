@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 
 class PurgeResult(NamedTuple):
     report: DataFrame
@@ -27,9 +29,13 @@ def cascade_delete(candidates: DataFrame, shipments: DataFrame, receptions: Data
     """
     ids = candidates.select("shipment_id").distinct()
     referenced = (parcels.select("shipment_id").unionByName(expenses.select("shipment_id"))
-                  .where(F.col("shipment_id").isNotNull()).distinct())
-    blocked = ids.join(referenced, "shipment_id", "left_semi")
-    removed = ids.join(referenced, "shipment_id", "left_anti")
+                  .where(F.col("shipment_id").isNotNull()).distinct().withColumn("_referenced", F.lit(True)))
+    # All three outputs need the outcome of each candidate, so the parcels and
+    # expenses are scanned once and the outcomes written to the checkpoint folder.
+    ensure_checkpoint_dir(shipments.sparkSession)
+    outcomes = ids.join(referenced, "shipment_id", "left").checkpoint(eager=True)
+    blocked = outcomes.where("_referenced")
+    removed = outcomes.where("_referenced is null").select("shipment_id")
     per_shipment = (receptions.where(F.col("shipment_id").isNotNull())
                     .join(removed, "shipment_id", "left_semi")
                     .groupBy("shipment_id").agg(F.count(F.lit(1)).alias("receptions_removed")))

@@ -79,10 +79,11 @@ def publish_reports(spark: SparkSession, base_dir: str, parallel_jobs: int = 4)
     # Four reports read parcels and payments without re-sent copies. The copies
     # are dropped once, the result is written to the reliable checkpoint folder
     # and marked distinct, so no report shuffles the largest table again for it.
+    # No published report shows the free texts, so they are left out.
     ensure_checkpoint_dir(spark)
     t = raw.replace(
-        parcels=mark_distinct(distinct_parcels(raw.parcels), "parcel_id").checkpoint(eager=True),
-        payments=mark_distinct(distinct_payments(raw.payments), "payment_id")
+        parcels=mark_distinct(distinct_parcels(raw.parcels.drop("details")), "parcel_id").checkpoint(eager=True),
+        payments=mark_distinct(distinct_payments(raw.payments.drop("reason")), "payment_id")
         .checkpoint(eager=True))
     builders = build_reports(t)
     published: dict[str, DataFrame] = {}
