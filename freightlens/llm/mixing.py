@@ -2,7 +2,8 @@
 
 Every source is cut into blocks of documents. A source that must give more words
 than it has is drawn in several passes, and the last pass takes part of its
-blocks, in an order fixed by a hash. A splitting tree then halves the output
+blocks, in an order fixed by a hash. Where a document is too long for the words
+still open, the blocks after it fill them. A splitting tree then halves the output
 shards again and again and deals each half its share of every source's blocks by
 a multivariate hypergeometric draw: each shard gets a random mixture as if all
 blocks had been shuffled, yet the quotas add up exactly and no block is dealt
@@ -73,7 +74,44 @@ def _fill(rows: pd.DataFrame) -> pd.DataFrame:
     for size in rows["_size"]:
         taken.append(size <= room)
         room -= size if taken[-1] else 0
-    return rows.loc[taken, ["_order"]]
+    return rows.loc[taken, ["_name", "_order", "_size"]]
+
+
+def _fill_rooms(documents: DataFrame, rooms: dict[str, tuple[int, float]]) -> tuple[DataFrame | None, int]:
+    """Documents that fill each source's open words until none left out would fit, and their number.
+
+    ``documents`` has ``_name``, ``_order``, ``_size`` and ``_at``, the place of the
+    document's block; ``rooms`` has the first place to look at and the open words of
+    each source. A round takes every document that fits, block by block, up to the
+    block that holds more than is open, and fills the rest from that block. The next
+    round goes on behind that block: what was passed is too long for the words still open.
+    """
+    spark, found, number = documents.sparkSession, None, 0
+    by_source = Window.partitionBy("_name").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    while rooms := {name: (at, room) for name, (at, room) in rooms.items() if room >= 1}:
+        state = spark.createDataFrame([(name, *x) for name, x in rooms.items()], "_name string, _start int, _open double")
+        state = F.broadcast(state) if len(rooms) <= MAX_BROADCAST_ROWS else state
+        fitting = documents.join(state, "_name").where("_at >= _start and _size between 1 and _open")
+        blocks = (fitting.groupBy("_name", "_at", "_open").agg(F.sum("_size").alias("_words"))
+                  .withColumn("_until", F.sum("_words").over(by_source)))
+        whole = F.col("_until") <= F.col("_open")
+        ends = blocks.groupBy("_name").agg(
+            F.min(F.when(~whole, F.col("_at"))).alias("_edge"),
+            (F.first("_open") - F.coalesce(F.max(F.when(whole, F.col("_until"))), F.lit(0))).alias("_room")).collect()
+        if not ends:
+            break
+        edges = spark.createDataFrame([tuple(row) for row in ends], "_name string, _edge int, _room double")
+        edges = F.broadcast(edges) if len(ends) <= MAX_BROADCAST_ROWS else edges
+        fitting = fitting.join(edges, "_name")
+        taken = (fitting.where("_edge is null or _at < _edge").select("_name", "_order", "_size")
+                 .union(fitting.where("_at = _edge").select("_name", "_order", "_size", "_room")
+                        .groupBy("_name").applyInPandas(_fill, "_name string, _order long, _size long"))).checkpoint()
+        sums = {row._name: row for row in taken.groupBy("_name").agg(
+            F.sum("_size").alias("words"), F.count(F.lit(1)).alias("n")).collect()}
+        found, number = taken if found is None else found.union(taken), number + sum(row.n for row in sums.values())
+        rooms = {row._name: (row._edge + 1, rooms[row._name][1] - sums[row._name].words)
+                 for row in ends if row._edge is not None}
+    return found, number
 
 
 def mix_sources(documents: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -84,7 +122,7 @@ def mix_sources(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     source), ``taken`` (words taken, repeats counted) and ``shards`` (one entry
     per copy). Without a number of ``shards`` there is one for every
     ``SHARD_WORDS`` words, so shards keep their size as the data grow. Each source misses its target by less than its smallest document
-    left out. Null texts have no words, null sources form one source, rows with
+    with words that the last pass leaves out. Null texts have no words, null sources form one source, rows with
     equal keys are taken alike, and a column named ``mix`` is replaced.
     """
     spark = documents.sparkSession
@@ -114,7 +152,8 @@ def mix_sources(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     # At most MAX_BLOCKS rows per source: running totals decide which blocks the last pass takes.
     by_source = Window.partitionBy("_name").orderBy(F.xxhash64(F.lit(seed + 1), "_block"), "_block")
     blocks = (sizes.join(sources, "_name").groupBy("_name", block, "_passes", "_room").agg(F.sum("_size").alias("_words"))
-              .withColumn("_until", F.sum("_words").over(by_source.rowsBetween(Window.unboundedPreceding, 0))))
+              .withColumns({"_until": F.sum("_words").over(by_source.rowsBetween(Window.unboundedPreceding, 0)),
+                            "_at": F.row_number().over(by_source)}))
     starts = F.col("_until") - F.col("_words")
     blocks = (blocks.withColumn("_whole", (F.col("_until") <= F.col("_room")) & (F.col("_room") > 0))
               .withColumn("_part", (F.col("_until") > F.col("_room")) & (starts < F.col("_room")))
@@ -138,19 +177,29 @@ def mix_sources(documents: DataFrame, key: str = "doc_id", text: str = "text", s
                               lambda x: x["_shard"]).alias("_shards"), F.first("_part").alias("_part")))
     dealt = F.broadcast(dealt) if sum(row[5] for row in plan) <= MAX_BROADCAST_ROWS else dealt
 
-    edge = blocks.where("_part").select("_name", "_block", F.col("_left").alias("_room"))
-    edge = F.broadcast(edge) if len(plan) <= MAX_BROADCAST_ROWS else edge
-    picked = (sizes.join(sources.drop("_room"), "_name").withColumn("_block", block)
-              .join(edge, ["_name", "_block"])
-              .groupBy("_name", "_order", "_room").agg(F.sum("_size").alias("_size"))
-              .groupBy("_name").applyInPandas(_fill, "_order long").distinct().withColumn("_picked", F.lit(True)))
+    # The block that the open words end in and those behind it, one row per key.
+    edges = {row._name: (row._at, row._left) for row in blocks.where("_part").select("_name", "_at", "_left").collect()}
+    picked = None
+    if edges:
+        places = blocks.where("_room > 0 and not _whole").select("_name", "_block", "_at")
+        places = F.broadcast(places) if sum(row[5] for row in plan) <= MAX_BROADCAST_ROWS else places
+        behind = (sizes.join(sources, "_name").withColumn("_block", block).join(places, ["_name", "_block"])
+                  .groupBy("_name", "_order", "_at").agg(F.sum("_size").alias("_size")).checkpoint())
+        picked, number = _fill_rooms(behind, edges)
+    if picked is None:
+        picked, number = sizes.limit(0), 0
+    picked = picked.select("_name", "_order", F.lit(True).alias("_picked"))
+    picked = F.broadcast(picked) if number <= MAX_BROADCAST_ROWS else picked
 
     rows = (documents.drop("mix").withColumns({"_name": name, "_order": order, "_size": word_count(text).cast("long")})
             .join(sources, "_name").withColumn("_block", block)
-            .join(dealt, ["_name", "_block"], "left").join(picked, "_order", "left"))
+            .join(dealt, ["_name", "_block"], "left").join(picked, ["_name", "_order"], "left"))
     full = F.coalesce("_shards", F.array().cast("array<int>"))
-    partial = F.coalesce("_part", F.lit(False)) & F.col("_picked").isNull()
-    taken = F.when(partial, F.slice(full, 1, F.size(full) - 1)).otherwise(full)
+    partial, chosen = F.coalesce("_part", F.lit(False)), F.col("_picked").isNotNull()
+    # Documents picked behind the partial block have no block to go with; a hash deals them evenly.
+    own = F.pmod(F.xxhash64(F.lit(seed + 3), "_order"), F.lit(shards)).cast("int")
+    taken = (F.when(partial & ~chosen, F.slice(full, 1, F.size(full) - 1))
+             .when(~partial & chosen, F.concat(full, F.array(own))).otherwise(full))
     return rows.withColumn("_taken", taken).withColumn("mix", F.struct(
         F.col("_size").alias("size"), "source_size", "target",
         (F.col("_size") * F.size("_taken")).alias("taken"), F.col("_taken").alias("shards"))).select(

@@ -40,6 +40,23 @@ def test_mixture(spark):
     assert written.count() == sum(len(r.mix.shards) for r in rows) and "mix" not in written.columns
 
 
+def test_one_long_document_leaves_no_gap(spark):
+    """The long document holds a third of its source's words and often lies where the open words end."""
+    rows = [(f"{name}{i}", "w " * (15_000 if i == 0 else 5 + i % 11), name) for name in "abcdefg" for i in range(3000)]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id string, text string, source string"), shards=4).select("source", "mix").collect()
+    for name in "abcdefg":
+        mixes = [row.mix for row in found if row.source == name]
+        passes = int(mixes[0].target // mixes[0].source_size)
+        assert {len(m.shards) for m in mixes} <= {passes, passes + 1}
+        left_out = [m.size for m in mixes if len(m.shards) == passes]
+        assert 0 <= mixes[0].target - sum(m.taken for m in mixes) < min(left_out), name
+    words = Counter()
+    for row in found:
+        for shard in row.mix.shards:
+            words[shard] += row.mix.size if row.mix.size < 15_000 else 0
+    assert max(words.values()) < 1.5 * min(words.values())
+
+
 def test_targets_and_quotas(spark):
     assert source_targets({"b": 100, "a": 1, None: 100}) == pytest.approx({"a": 3.0, "b": 79.2, None: 118.8})
     assert source_targets({"a": 0}) == {"a": 0.0}
