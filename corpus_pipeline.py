@@ -20,6 +20,20 @@ from freightlens.session import ensure_checkpoint_dir
 LEAST_QUALITY = 0.3
 
 
+def with_own_keys(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, a number that no two rows share and that rises with the document id.
+
+    Stages that compare documents take rows with equal keys for one document. Where
+    ids repeat or are missing, the rows are therefore sorted by id and numbered.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("_key", F.col("doc_id"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    # The random number only spreads rows that are equal in every column over the tasks.
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.xxhash64(*docs.columns), F.rand(1)]
+    return docs.orderBy(*order).withColumn("_key", F.monotonically_increasing_id()).checkpoint()
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose quality score, learned from the labelled ones, is too low."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -28,15 +42,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    dropped = neardups.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies, and one row of it."""
+    keyed = with_own_keys(docs)
+    dropped = neardups.near_duplicates(keyed, key="_key").where("not kept").select("_key")
+    return keyed.join(dropped, "_key", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds too; the texts get shorter, no document goes."""
-    others = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
-    cut = substrings.remove_repeats(docs, carry=others).withColumn("text", F.col("kept_text"))
+    others = [name for name in docs.columns if name not in ("text", "n_chars")]
+    cut = substrings.remove_repeats(with_own_keys(docs), key="_key", carry=others).withColumn("text", F.col("kept_text"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

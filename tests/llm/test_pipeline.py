@@ -1,6 +1,6 @@
 """The stages in order on made-up documents: junk and copies go, repeated passages are cut."""
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, cut_repeated_passages, keep_one_of_near_copies, run
 
 
 def test_run(spark, words, tmp_path):
@@ -28,3 +28,16 @@ def test_run(spark, words, tmp_path):
     assert kept[2][404].n_chars == len(kept[2][404].text)
     assert all(r.n_tokens == len(r.token_ids) for r in kept[4].values())
     assert run(spark, str(tmp_path)).count() == docs.count()
+
+
+def test_rows_that_share_an_id(spark, words):
+    passage = words(1, 70)
+    texts = {name: words(i, 200) for i, name in enumerate("abcde", 2)}
+    rows = [(1, texts["a"]), (2, texts["b"]), (2, texts["b"]), (3, texts["a"] + " more"), (3, texts["c"]),
+            (4, texts["d"] + " " + passage), (4, texts["e"] + " " + passage), (None, texts["c"])]
+    docs = spark.createDataFrame([(*row, "en", "a", len(row[1])) for row in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = keep_one_of_near_copies(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted(rows[i] for i in (0, 1, 4, 5, 6))
+    cut = cut_repeated_passages(spark, kept, "").collect()
+    assert len(cut) == 5 and sum(passage in r.text for r in cut) == 1
