@@ -25,19 +25,48 @@ MAX_TRAINING_DOCUMENTS = 2000
 SEGMENT_ROWS = 512
 UNKNOWN = "und"
 
-# Families of the ISO 639-1 codes met most often on the web. A language not
-# listed is a family of its own.
+# Families of the ISO 639-1 codes with relatives among them. A language not listed
+# starts as a family of its own; ``group_languages`` joins it to those it resembles.
 FAMILIES = {
-    "germanic": ("af", "da", "de", "en", "is", "nl", "no", "sv"),
-    "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
-    "slavic": ("be", "bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
+    "baltic": ("lt", "lv"),
+    "bantu": ("kg", "ki", "kj", "lg", "ln", "lu", "nd", "ng", "nr", "ny", "rn", "rw", "sn", "ss", "st", "sw", "tn",
+              "ts", "ve", "xh", "zu"),
+    "celtic": ("br", "cy", "ga", "gd", "gv", "kw"),
+    "dravidian": ("kn", "ml", "ta", "te"),
+    "germanic": ("af", "da", "de", "en", "fo", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv", "yi"),
+    "indo-aryan": ("as", "bn", "dv", "gu", "hi", "ks", "mr", "ne", "or", "pa", "pi", "sa", "sd", "si", "ur"),
+    "iranian": ("fa", "ku", "os", "ps", "tg"),
+    "malayo-polynesian": ("ch", "fj", "id", "jv", "mg", "mi", "ms", "sm", "su", "tl", "to", "ty"),
+    "romance": ("an", "ca", "co", "es", "fr", "gl", "it", "la", "oc", "pt", "rm", "ro", "sc", "wa"),
+    "semitic": ("am", "ar", "he", "mt", "ti"),
+    "slavic": ("be", "bg", "bs", "cs", "cu", "hr", "mk", "pl", "ru", "sh", "sk", "sl", "sr", "uk"),
+    "turkic": ("az", "ba", "cv", "kk", "ky", "tk", "tr", "tt", "ug", "uz"),
+    "uralic": ("et", "fi", "hu", "se"),
 }
+RESEMBLANCE = 0.5
 
 
 def family_of(language: str) -> str:
     return next((name for name, members in FAMILIES.items() if language in members), language)
 
 
+def group_languages(profiles: np.ndarray, languages: np.ndarray) -> dict[str, str]:
+    """Family of each learned language: the declared one, merged with those of languages that resemble it.
+
+    Two languages resemble each other when their mean profiles differ from the
+    mean of all languages in much the same way, whatever their codes are.
+    """
+    names = sorted(set(languages))
+    family = {name: family_of(name) for name in names}
+    means = np.stack([profiles[languages == name].mean(0) for name in names])
+    means = means - means.mean(0)
+    means /= np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-9)
+    for a, b in np.argwhere(np.triu(means @ means.T > RESEMBLANCE, 1)):
+        kept, merged = sorted((family[names[a]], family[names[b]]))
+        family = {name: kept if old == merged else old for name, old in family.items()}
+    return family
+
+
 def ngram_profiles(texts: pa.Array) -> np.ndarray:
     """Length-normalized counts of hashed byte sequences of one to three letters, a row per text.
 
@@ -92,9 +121,10 @@ class LanguageTree:
 
     def __init__(self, profiles: np.ndarray, languages: np.ndarray):
         self.languages = sorted(set(languages))
-        of = np.array([family_of(x) for x in languages])
+        family = group_languages(profiles, languages)
+        of = np.array([family[x] for x in languages])
         self.families = sorted(set(of))
-        self.members = {f: [x for x in self.languages if family_of(x) == f] for f in self.families}
+        self.members = {f: [x for x in self.languages if family[x] == f] for f in self.families}
         self.roots = np.stack([train_margin(profiles, of == f) for f in self.families])
         self.pairs = {}
         for members in self.members.values():

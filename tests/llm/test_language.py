@@ -2,7 +2,10 @@
 
 import random
 
-from freightlens.llm.language import family_of, fit_languages, identify_languages
+import numpy as np
+import pyarrow as pa
+
+from freightlens.llm.language import LanguageTree, family_of, fit_languages, identify_languages, ngram_profiles
 
 SYLLABLES = {"en": ["th", "ing", "er", "and"], "de": ["sch", "ung", "ein", "ü"],
              "fr": ["eau", "que", "ê", "oi"], "es": ["ción", "ñ", "ado", "os"], "xx": ["zq", "vv", "kx", "jj"]}
@@ -33,3 +36,17 @@ def test_no_language_known(spark):
     assert fit_languages(frame) is None
     assert identify_languages(frame, None).first().language.lang == "und"
     assert family_of("qq") == "qq"
+
+
+def test_close_languages_get_their_own_machine():
+    for a, b in ("id", "ms"), ("hi", "mr"), ("fi", "et"), ("nb", "nn"):
+        assert family_of(a) == family_of(b) != a
+    # Made-up languages without a declared family; the first two differ in one ending.
+    endings = {"qaa": ["zq", "vv", "kx", "jj", "wu"], "qab": ["zq", "vv", "kx", "jj", "wo"],
+               "qac": ["th", "ing", "er", "and"], "qad": ["sch", "ung", "ein", "ü"]}
+    source = random.Random(1)
+    made = [(name, " ".join("".join(source.choices(parts, k=3)) for _ in range(30))) for _ in range(60) for name, parts in endings.items()]
+    profiles, names = ngram_profiles(pa.array([text for _, text in made])), np.array([name for name, _ in made])
+    model = LanguageTree(profiles[:160], names[:160])
+    assert set(model.pairs) == {("qaa", "qab")}
+    assert (model.predict(profiles[160:])[0] == names[160:]).mean() > 0.97
