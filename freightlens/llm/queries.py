@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from . import language, mixing, neardups, pieces, quality, substrings, vectors, warc
+from . import (contamination, filters, language, mixing, neardups, pieces, quality, ranking, substrings,
+               vectors, warc)
 from .samples import fold
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -103,3 +104,24 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.decode_texts(encoded, vocabulary).select(
         "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes at every step of every order, per language."""
+    return filters.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def documents_for_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in passages that benchmark items hold too, and which items."""
+    found = contamination.find_contamination(_table(spark, folder, "documents").select("doc_id", "text"),
+                                             _table(spark, folder, "benchmark"))
+    of = "contamination"
+    return found.select("doc_id", F.col(f"{of}.n_terms").alias("n_words"), F.col(f"{of}.n_hit").alias("n_hit"),
+                        F.size(f"{of}.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(f"{of}.items", ","), 256).alias("items_sha256"),
+                        (F.col(f"{of}.n_hit") > 0).alias("contaminated"), F.col(f"{of}.runs").alias("runs"))
