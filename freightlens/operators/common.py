@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import charge
+from ..session import ensure_checkpoint_dir
 
 # Largest dimension, in rows, that is ever broadcast to every task. A side is
 # counted before it is broadcast; beyond this bound the join is shuffled.
@@ -189,4 +190,64 @@ def exact_quantiles(values: DataFrame, group_cols: list[str], value_col: str,
             hit = (F.col("_cum") - F.col("_c") < rank) & (F.col("_cum") >= rank)
             picks.append(F.max(F.when(hit, F.col(value_col))).alias(name))
         result = result.join(ranked.groupBy(*group_cols).agg(*picks), group_cols, "left")
-    return result
\ No newline at end of file
+    return result
+
+
+def left_join_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join to a table with one row per key; rows without a key are spread over all tasks.
+
+    A missing key never matches, but all rows with one would hash to the same task.
+    They are therefore placed by ``spread_by`` instead.
+    """
+    placed = rows.withColumns({"_missing": F.col(key).isNull(), "_place": F.coalesce(key, spread_by)})
+    others = lookup.where(F.col(key).isNotNull()).withColumns({"_missing": F.lit(False), "_place": F.col(key)}).drop(key)
+    return placed.join(others, ["_missing", "_place"], "left").drop("_missing", "_place")
+
+
+def number_in_order(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Number rows 1, 2, 3 and so on in the order of columns that tell all rows apart.
+
+    The rows are sorted across many tasks and written once. Only the number of rows in each
+    sorted partition reaches the driver, which tells where each partition's numbers start.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    placed = rows.orderBy(*order).withColumns(
+        {"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}).checkpoint()
+    shifts, total = [], 0
+    for part in placed.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.min("_at").alias("first")).orderBy("_part").collect():
+        shifts.append((part["_part"], total + 1 - part["first"]))
+        total += part["n"]
+    starts = rows.sparkSession.createDataFrame(shifts, "_part int, _shift long")
+    return (placed.join(F.broadcast(starts), "_part").withColumn(name, F.col("_at") + F.col("_shift"))
+            .drop("_part", "_at", "_shift"))
+
+
+# A key is dealt to one task for each of these shares of all rows that it holds.
+PARTS = 1000
+
+
+def hot_parts(counted: DataFrame, keys: list[str], parts: int = PARTS) -> DataFrame:
+    """Keys that hold over ``2 / parts`` of all rows, and over how many tasks to spread each.
+
+    ``counted`` has one row per key with its number of rows ``_n``. At most
+    ``parts / 2`` keys can be that hot, so the result is always small enough to
+    broadcast or collect. A key gets one part for each ``1 / parts`` of the rows.
+    """
+    total = counted.agg(F.sum("_n")).first()[0] or 0
+    share = F.floor(F.col("_n") * parts / F.lit(max(total, 1))).cast("int")
+    return counted.select(*keys, share.alias("_parts")).where("_parts > 1")
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``counted``, which has one row per key and its number of rows ``_n``.
+
+    The rows of a hot key are dealt to several tasks by a hash of ``spread_by``,
+    and the key's one counted row is repeated for each of them. No other row is
+    repeated. ``_n`` stays in the result. ``counted`` is read three times, so
+    checkpoint it first.
+    """
+    hot = F.broadcast(hot_parts(counted, keys))
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_part", F.pmod(F.xxhash64(spread_by), parts).cast("int"))
+    repeated = counted.join(hot, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.drop("_parts").join(repeated.drop("_parts"), [*keys, "_part"], how).drop("_part")

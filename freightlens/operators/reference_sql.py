@@ -10,7 +10,10 @@ deduplication.
 from __future__ import annotations
 
 from ..sources.tables import PRIMARY_KEYS, SCHEMAS
+from .billing import CLIENT_RETENTION_BY_COHORT, MONTHLY_INVOICE_RUN
 from .quality import FOREIGN_KEYS, declared_lengths
+from .repair import REPAIR_REFERENCE_CODES
+from .settlement import CLIENT_PAYMENT_DELAY
 
 # French month names without accents, January to December, as a DuckDB list.
 _MONTHS = ("['JANVIER','FEVRIER','MARS','AVRIL','MAI','JUIN','JUILLET','AOUT','SEPTEMBRE',"
@@ -680,6 +683,9 @@ REFERENCE_SQL = {
     "client_parcel_lines": CLIENT_PARCEL_LINES,
     "top_clients_by_freight": TOP_CLIENTS_BY_FREIGHT,
     "client_monthly_statement": CLIENT_MONTHLY_STATEMENT,
+    "client_payment_delay": CLIENT_PAYMENT_DELAY,
+    "client_retention_by_cohort": CLIENT_RETENTION_BY_COHORT,
+    "monthly_invoice_run": MONTHLY_INVOICE_RUN,
     "container_margins": CONTAINER_MARGINS,
     "container_load": CONTAINER_LOAD,
     "container_tracking": CONTAINER_TRACKING,
@@ -724,6 +730,7 @@ REFERENCE_SQL = {
     "audit_declared_status": AUDIT_DECLARED_STATUS,
     "audit_text_lengths": AUDIT_TEXT_LENGTHS,
     "data_quality_audit": DATA_QUALITY_AUDIT,
+    "repair_reference_codes": REPAIR_REFERENCE_CODES,
     "load_raw_tables": LOAD_RAW_TABLES,
     "publish_reports": PUBLISH_REPORTS,
 }

@@ -7,8 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.names import concat_names
-from ..operators import quality
-from ..sources.tables import FREIGHT_TABLES, FreightTables
+from ..operators import quality, repair
+from ..sources.tables import FREIGHT_TABLES, FreightTables, table_path
 from .output import result_path, write_result
 
 
@@ -67,3 +67,17 @@ def client_names_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     clients = FreightTables(spark, base_dir).client_accounts
     return concat_names(clients, "client_name", "client_id", ["notes"]).select(
         "notes", "name_count", "names")
+
+
+def repair_reference_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all tables with repaired references as a new export, and a log of the repairs.
+
+    The new export folder can be read like the one it was made from, which stays as
+    it is. Returns the written counts per reference column.
+    """
+    tables = _all_tables(spark, base_dir)
+    result = repair.repair_reference_codes(tables)
+    for name, rows in result.tables.items():
+        rows.write.mode("overwrite").parquet(table_path(result_path(spark, base_dir, "repaired_export"), name))
+    result.log.write.mode("overwrite").parquet(result_path(spark, base_dir, "repaired_references"))
+    return write_result(spark, result.report, base_dir, "repair_reference_codes")
