@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.common import join_counted
 from ..session import ensure_checkpoint_dir
 from .components import connected_components
-from .spread import join_counted
 from .words import find_words, mix, segments, window_hashes
 
 SHINGLE_WORDS = 5

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.common import hot_parts, join_counted
 from ..session import ensure_checkpoint_dir
-from .spread import hot_parts, join_counted
 from .words import Words, find_words, segments, window_hashes
 
 WINDOW_WORDS = 50
