@@ -1,9 +1,12 @@
 """Groups of near copies against the similarity of all pairs of made-up texts."""
 
 import random
+from bisect import bisect_left
 from collections import Counter
 
-from freightlens.llm.neardups import near_duplicates
+import numpy as np
+
+from freightlens.llm.neardups import aligned, near_duplicates
 
 
 def edit(text, edits, seed):
@@ -13,28 +16,47 @@ def edit(text, edits, seed):
     return " ".join(words)
 
 
-def shingles(text):
-    words = text.split()
-    width = min(5, len(words))
-    return Counter(tuple(words[i:i + width]) for i in range(len(words) - width + 1)) if words else Counter()
+def common_words(a, b):
+    """Length of the longest common subsequence, over the places where the texts match."""
+    places = {}
+    for i, word in enumerate(b):
+        places.setdefault(word, []).insert(0, i)
+    tails = []
+    for word in a:
+        for i in places.get(word, ()):
+            at = bisect_left(tails, i)
+            tails[at:at + 1] = [i]
+    return len(tails)
 
 
 def expected(rows):
-    bags = {key: shingles(text or "") for key, text in rows}
-    root = {key: key for key in bags}
+    texts = {key: (text or "").split() for key, text in rows}
+    root = {key: key for key in texts}
 
     def find(x):
         while root[x] != x:
             x = root[x]
         return x
 
-    for a in bags:
-        for b in bags:
-            both = sum((bags[a] & bags[b]).values())
-            if a < b and bags[a] and both >= 0.8 * sum((bags[a] | bags[b]).values()):
+    for a in texts:
+        for b in texts:
+            need = 0.8 * max(len(texts[a]), len(texts[b]))
+            if (a < b and need and sum((Counter(texts[a]) & Counter(texts[b])).values()) >= need
+                    and common_words(texts[a], texts[b]) >= need):
                 x, y = sorted((find(a), find(b)))
                 root[y] = x
-    return {key: find(key) for key in bags}
+    return {key: find(key) for key in texts}
+
+
+def test_alignment_equals_the_longest_common_subsequence():
+    source = random.Random(2)
+    for _ in range(400):
+        a = [source.randrange(6) for _ in range(source.randrange(1, 30))]
+        b = [x for x in a if source.random() > 0.1] + [source.randrange(6) for _ in range(source.randrange(5))]
+        if source.random() < 0.3:
+            source.shuffle(b)
+        found = aligned(np.array(a), np.array(b, dtype=np.int64), 0.8)
+        assert found == (common_words(a, b) >= 0.8 * max(len(a), len(b)))
 
 
 def test_groups(spark, words):
@@ -68,3 +90,11 @@ def test_odd_keys(spark, words):
     found = sorted(map(tuple, near_duplicates(frame).collect()), key=str)
     assert found == [(4, 4, True), (4, 4, True), (9, 4, False), (None, None, True), (None, None, True)]
     assert near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_scattered_changes(spark, words):
+    """Texts with one word in twelve changed keep few shingles in common, yet are near copies."""
+    rows = [(2 * i + j, edit(words(i, 90 + 7 * i), j * (90 + 7 * i) // 12, i)) for i in range(60) for j in (0, 1)]
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(found[2 * i + 1] == 2 * i for i in range(60)) >= 57
+    assert all(key - key % 2 <= group for key, group in found.items())
