@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from .tokens import find_spans, same_bytes, span_hashes
-from .words import mix, segments, text_bytes
+from .tokens import find_spans, same_bytes
+from .words import mix, segments, span_hashes, text_bytes
 
 WORD, CAPITAL, CODE_POINT, SYMBOL = 1, 2, 4, 8
 OUTSIDE, INSIDE = 0, 1

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import BYTE_BASE, _range_hashes, segments, text_bytes
+from .words import padded, segments, span_hashes, text_bytes
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -196,7 +196,7 @@ class Vocabulary:
         cut[offsets[:-1][filled]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
-        hashes = _range_hashes(data.astype(np.uint64) + np.uint64(1), BYTE_BASE, starts, ends)
+        hashes = span_hashes(padded(data), starts, ends - starts)
         distinct, at, which = np.unique(hashes, return_index=True, return_inverse=True)
         names = distinct.tolist()
         if len(known) > CACHED_WORDS:

@@ -74,7 +74,8 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
     return warc.assemble_captures(records).select(
         F.nullif(note("page-id"), F.lit("")).cast("long").alias("page_id"),
         "payload_bytes", "payload_digest", "record_type",
-        F.nullif(note("refers-to-page-id"), F.lit("")).cast("long").alias("refers_to"), "target_uri", "record_id")
+        F.nullif(note("refers-to-page-id"), F.lit("")).cast("long").alias("refers_to"), "target_uri", "record_id",
+        "request", "metadata")
 
 
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tokens import find_terms, padded, same_bytes, span_hashes
-from .words import mix, segments
+from .tokens import find_terms, same_bytes
+from .words import mix, padded, segments, span_hashes
 
 SIGNATURE_ROWS = 8192
 ROWS_PER_TERM = 3

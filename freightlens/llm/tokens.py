@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from .words import mix, text_bytes
+from .words import FIRST_BYTES, eight_bytes, padded, text_bytes
 
 # Bytes that search terms consist of: digits, ASCII letters and everything beyond ASCII.
 TERM_BYTES = np.zeros(256, dtype=bool)
@@ -21,8 +21,6 @@ TERM_BYTES[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
-_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
-
 
 @dataclass
 class Spans:
@@ -41,11 +39,6 @@ class Spans:
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts)
 
 
-def padded(data: np.ndarray) -> np.ndarray:
-    """``data`` followed by eight spare bytes, as ``span_hashes`` and ``same_bytes`` need it."""
-    return np.concatenate([data, np.zeros(8, dtype=np.uint8)])
-
-
 def find_spans(data: np.ndarray, inside: np.ndarray, text_offsets: np.ndarray) -> Spans:
     """The runs of bytes marked ``inside``; no run reaches from one text into the next."""
     before, after = np.zeros(len(data) + 1, dtype=bool), np.zeros(len(data) + 1, dtype=bool)
@@ -63,31 +56,14 @@ def find_terms(texts: pa.Array) -> Spans:
     return find_spans(LOWER[data], TERM_BYTES[data], offsets)
 
 
-def _eight_bytes(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from every position on, read as one number."""
-    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-
-
-def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every byte range."""
-    eight = _eight_bytes(data)
-    hashes = mix(lengths.astype(np.uint64))
-    left, at, rest = np.arange(len(starts)), starts, lengths
-    while len(left):
-        hashes[left] = mix(hashes[left] ^ (eight[at] & _FIRST_BYTES[np.minimum(rest, 8)]))
-        longer = rest > 8
-        left, at, rest = left[longer], at[longer] + 8, rest[longer] - 8
-    return hashes
-
-
 def same_bytes(data: np.ndarray, starts: np.ndarray, other: np.ndarray, other_starts: np.ndarray,
                lengths: np.ndarray) -> np.ndarray:
     """Whether each range of ``data`` holds the same bytes as the range of ``other`` beside it."""
-    eight, other_eight = _eight_bytes(data), _eight_bytes(other)
+    eight, other_eight = eight_bytes(data), eight_bytes(other)
     equal = np.ones(len(starts), dtype=bool)
     left, at, other_at, rest = np.arange(len(starts)), starts, other_starts, lengths
     while len(left):
-        same = ((eight[at] ^ other_eight[other_at]) & _FIRST_BYTES[np.minimum(rest, 8)]) == 0
+        same = ((eight[at] ^ other_eight[other_at]) & FIRST_BYTES[np.minimum(rest, 8)]) == 0
         equal[left[~same]] = False
         more = same & (rest > 8)
         left, at, other_at, rest = left[more], at[more] + 8, other_at[more] + 8, rest[more] - 8

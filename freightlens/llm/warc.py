@@ -15,7 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.common import join_counted
+from ..session import ensure_checkpoint_dir
+
 VERSION = "WARC/1.1\r\n"
+# What every record of version 1.0 or 1.1 begins with.
+BEGIN = "WARC/1."
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = ("record_id string, record_type string, target_uri string, date string, concurrent_to array<string>, "
                  "refers_to string, declared_digest string, header string, payload binary")
@@ -47,12 +52,14 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     A null page is an empty payload, a null address leaves the address out, and
     rows that repeat a key are written again with the same identifiers.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(F.col(key).alias("_key"), F.col(url).alias("_url"), payload.alias("_payload"))
     rows = rows.withColumns({"_digest": base32_sha1(F.col("_payload")), "_bytes": F.octet_length("_payload")})
     repeated = (rows.where(F.col("_bytes") >= min_payload).groupBy("_digest", "_bytes")
-                .agg(F.min("_key").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
-    rows = rows.join(repeated, ["_digest", "_bytes"], "left")
+                .agg(F.min("_key").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").checkpoint())
+    # One page may be a large part of all, so its payloads are dealt to many tasks.
+    rows = join_counted(rows, repeated, ["_digest", "_bytes"], "_key", "left")
 
     def lines(*fields: Column | str) -> Column:
         """Header lines; a null field leaves its line out."""
@@ -113,12 +120,12 @@ def _parse(head: bytes, block: bytes) -> dict:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the gzip WARC 1.1 files in a folder, a row each.
+    """All records of the gzip WARC files of version 1.0 or 1.1 in a folder, a row each.
 
-    Each file is read in order by one task, a record at a time. The version line
-    separates the rows Spark reads; where a payload holds that line itself, the
-    declared length shows that the record goes on and the pieces are rejoined.
-    A file that ends within a record raises an error.
+    Each file is read in order by one task, a record at a time. The start of the version
+    line separates the rows Spark reads; where a record holds these letters itself, the
+    declared length shows that it goes on and the pieces are rejoined.
+    A file that ends within a record, or holds anything between records, raises an error.
     """
     kinds = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("target_uri", pa.string()),
                        ("date", pa.string()), ("concurrent_to", pa.list_(pa.string())), ("refers_to", pa.string()),
@@ -126,32 +133,43 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces: list[bytes] = []
-        size, whole, head = 0, None, b""
+        size, whole, head, current = 0, None, b"", None
         for batch in batches:
             rows, held = [], 0
-            for piece in batch.column(0):
+            for piece, file in zip(batch.column(0), batch.column(1).to_pylist()):
                 piece = piece.as_py()
+                if pieces and file != current:
+                    break
+                current = file
                 if not pieces and not piece:
                     continue
                 pieces.append(piece)
-                size += len(piece) + (len(VERSION) if len(pieces) > 1 else 0)
+                size += len(piece) + (len(BEGIN) if len(pieces) > 1 else 0)
                 if whole is None:
-                    head, found, _ = piece.partition(b"\r\n\r\n")
-                    whole = len(head) + 4 + int(_fields(head)["content-length"][0]) if found else None
+                    head, found, _ = BEGIN.encode().join(pieces).partition(b"\r\n\r\n")
+                    length = _fields(head).get("content-length")
+                    if pieces[0][:3] not in (b"0\r\n", b"1\r\n") or found and not length:
+                        raise ValueError(f"{file} holds a record without a length, or something else between records")
+                    whole = len(head) + 4 + int(length[0]) if found else None
                 if whole is not None and size >= whole:
-                    content = VERSION.encode().join(pieces)
+                    content = BEGIN.encode().join(pieces)
+                    if content[whole:].strip(b"\r\n"):
+                        raise ValueError(f"{file} holds something else between records")
                     rows.append(_parse(head, content[len(head) + 4:whole]))
                     held += whole
                     pieces, size, whole = [], 0, None
                 if held > 1 << 23:
                     yield pa.RecordBatch.from_pylist(rows, schema=kinds)
                     rows, held = [], 0
-            yield pa.RecordBatch.from_pylist(rows, schema=kinds)
+            else:
+                yield pa.RecordBatch.from_pylist(rows, schema=kinds)
+                continue
+            break
         if pieces:
-            raise ValueError("an archive ends within a record")
+            raise ValueError(f"{current} ends within a record")
 
-    lines = spark.read.option("lineSep", VERSION).option("pathGlobFilter", "*.gz").text(path)
-    return lines.select(F.col("value").cast("binary")).mapInArrow(parse, RECORD_SCHEMA)
+    lines = spark.read.option("lineSep", BEGIN).option("pathGlobFilter", "*.gz").text(path)
+    return lines.select(F.col("value").cast("binary"), F.input_file_name()).mapInArrow(parse, RECORD_SCHEMA)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

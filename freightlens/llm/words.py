@@ -14,14 +14,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-# Two odd multipliers of polynomial hashes modulo 2**64, one over the bytes of
-# a word and one over the words of a window.
-BYTE_BASE = 0x9E3779B97F4A7C15
+# The odd multiplier of the polynomial hash modulo 2**64 over the words of a window.
 WORD_BASE = 0xC2B2AE3D27D4EB4F
 
 SEGMENT_BYTES = 1 << 21
 SEGMENT_ROWS = 2048
 
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -47,6 +47,28 @@ def _powers(base: int, length: int) -> np.ndarray:
     return _powers_of(base, 1 << max(10, int(length).bit_length()))[:length]
 
 
+def padded(data: np.ndarray) -> np.ndarray:
+    """``data`` followed by eight spare bytes, as ``span_hashes`` and ``same_bytes`` need it."""
+    return np.concatenate([data, np.zeros(8, dtype=np.uint8)])
+
+
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every position on, read as one number."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every byte range."""
+    eight = eight_bytes(data)
+    hashes = mix(lengths.astype(np.uint64))
+    left, at, rest = np.arange(len(starts)), starts, lengths
+    while len(left):
+        hashes[left] = mix(hashes[left] ^ (eight[at] & FIRST_BYTES[np.minimum(rest, 8)]))
+        longer = rest > 8
+        left, at, rest = left[longer], at[longer] + 8, rest[longer] - 8
+    return hashes
+
+
 def _range_hashes(values: np.ndarray, base: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of ``values[start:end]`` for every range, independent of its position."""
     inverse = pow(base, -1, 1 << 64)
@@ -114,7 +136,7 @@ def find_words(texts: pa.Array) -> Words:
     at_end = cuts[cuts > 0] - 1
     finishes[at_end] = inside[1:-1][at_end]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    hashes = _range_hashes(data.astype(np.uint64) + np.uint64(1), BYTE_BASE, starts, ends)
+    hashes = span_hashes(padded(data), starts, ends - starts)
     return Words(hashes, starts, ends, data, np.searchsorted(starts, text_offsets))
 
 

@@ -49,3 +49,11 @@ def test_random_texts(spark):
     rows = [(source.randrange(40) * 100 + i, "".join(source.choice("ab") + source.choice(" \n") for _ in range(source.randrange(60))), "")
             for i in range(60)]
     check(spark, rows, 7)
+
+
+def test_words_made_to_share_a_polynomial_hash(spark):
+    """Two different words of 2,048 letters, built by the Thue-Morse rule, which sums of powers can't tell apart."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    common = " ".join(f"w{i}" for i in range(30))
+    check(spark, [(1, f"{common} {word} {common}", ""), (2, f"{common} {other} {common}", "")], 50)

@@ -52,6 +52,23 @@ def test_truncated_archive(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def record(version, text):
+    return f"WARC/{version}\r\nWARC-Type: resource\r\nX: WARC/1.0\r\nContent-Length: {len(text)}\r\n\r\n{text}\r\n\r\n"
+
+
+def test_both_versions_and_foreign_content(spark, tmp_path):
+    texts = ["a", "", "WARC/1.0\r\nb", "WARC/1.WARC/1.1", "c" * 5000]
+    for version in ("1.0", "1.1"):
+        (tmp_path / f"{version}.warc.gz").write_bytes(gzip.compress("".join(record(version, t) for t in texts).encode()))
+    found = [bytes(r.payload).decode() for r in read_archives(spark, str(tmp_path)).collect()]
+    assert sorted(found) == sorted(2 * texts)
+    for name, content in {"old": record("1.0", "a") + record("0.9", "b"), "first": "x" + record("1.0", "a")}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "x.gz").write_bytes(gzip.compress(content.encode()))
+        with pytest.raises(Exception, match="else between records|ends within"):
+            read_archives(spark, str(tmp_path / name)).collect()
+
+
 def test_digest(spark):
     values = [uuid.uuid5(uuid.NAMESPACE_DNS, str(i)).bytes for i in range(200)] + [b""]
     found = spark.createDataFrame([(v,) for v in values], "v binary").select("v", base32_sha1(F.col("v"))).collect()
