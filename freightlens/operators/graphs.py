@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from .common import number_in_order
 
 DEFAULT_MAX_DEPTH = 100
 
@@ -115,31 +116,42 @@ def route_walks(routes: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH,
     return counts.orderBy("town")
 
 
+# Origins that one bitmap holds; the sign bit stays free.
+ORIGINS_PER_WORD = 63
+
+
 def route_min_hops(routes: DataFrame) -> DataFrame:
     """Fewest legs from every town to every other town it can reach.
 
-    A breadth-first search from all origins at once: each level extends the
-    newly reached (origin, town) pairs by one edge and keeps only pairs not
-    reached before, so every pair is found at its smallest hop count, cycles
-    end the search instead of prolonging it, and each level's work is bounded
-    by the pairs it discovers.
+    A breadth-first search from 63 origins at once: a row holds a town and, as the bits of
+    one number, the origins that reach it. Each level moves the bits found last along
+    the edges, merges them by bitwise or, and keeps only bits that no earlier level had set,
+    so every pair of towns is found at its smallest hop count and written once,
+    and cycles end the search instead of prolonging it.
     """
-    edges = routes.select(F.col("origin").alias("town"), "target").distinct()
-    starts = edges.select(F.col("town").alias("origin")).distinct()
-    reached = _cut(starts.select("origin", F.col("origin").alias("town"),
-                                 F.lit(0).alias("hops")))
-    frontier = reached
-    hops = 0
+    edges = _cut(routes.select(F.col("origin").alias("town"), "target").distinct())
+    origins = _cut(number_in_order(edges.select(F.col("town").alias("origin")).distinct(), ["origin"], "number"))
+    word = F.floor(F.col("number") / ORIGINS_PER_WORD).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("number") % ORIGINS_PER_WORD).cast("int"))
+    found = _cut(origins.select(F.col("origin").alias("town"), word, bit.alias("bits"))
+                 .groupBy("town", "word").agg(F.bit_or("bits").alias("bits")))
+    levels = [found.withColumn("hops", F.lit(0))]
     while True:
-        step = (frontier.join(edges, "town", "inner")
-                .select("origin", F.col("target").alias("town")).distinct())
-        found = _cut(step.join(reached.select("origin", "town"), ["origin", "town"], "left_anti")
-                     .select("origin", "town", F.lit(hops + 1).alias("hops")))
+        earlier = levels[0]
+        for level in levels[1:]:
+            earlier = earlier.unionByName(level)
+        earlier = earlier.groupBy("town", "word").agg(F.bit_or("bits").alias("seen"))
+        step = (found.join(edges, "town").groupBy(F.col("target").alias("town"), "word").agg(F.bit_or("bits").alias("bits")))
+        fresh = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("seen", F.lit(0).cast("bigint"))))
+        found = _cut(step.join(earlier, ["town", "word"], "left").select("town", "word", fresh.alias("bits")).where("bits != 0"))
         if found.isEmpty():
             break
-        hops += 1
-        reached = _cut(reached.unionByName(found))
-        frontier = found
-    return (reached.where(F.col("origin") != F.col("town"))
-            .select("origin", "town", F.col("hops").cast("int").alias("hops"))
+        levels.append(found.withColumn("hops", F.lit(len(levels))))
+    reached = levels[0]
+    for level in levels[1:]:
+        reached = reached.unionByName(level)
+    places = F.filter(F.sequence(F.lit(0), F.lit(ORIGINS_PER_WORD - 1)), lambda i: F.getbit("bits", i) == 1)
+    return (reached.select("town", "hops", "word", F.explode(places).alias("place"))
+            .withColumn("number", F.col("word") * ORIGINS_PER_WORD + F.col("place")).join(origins, "number")
+            .where(F.col("origin") != F.col("town")).select("origin", "town", F.col("hops").cast("int").alias("hops"))
             .orderBy("origin", "town"))

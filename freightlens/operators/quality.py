@@ -8,11 +8,15 @@ for byte: ``'c000000005'`` and ``'C000000005 '`` are not ``'C000000005'``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import DECLARED_STATUSES
+from ..session import ensure_checkpoint_dir
 from ..sources.tables import PRIMARY_KEYS, SCHEMAS
+from .common import MAX_BROADCAST_ROWS
 
 # Declared references: (table, column, parent table, parent key).
 FOREIGN_KEYS = (
@@ -154,63 +158,74 @@ def _row_json(df: DataFrame) -> F.Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]))
 
 
-def violating_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The rows breaking each kind of check, one side table per check.
+def _settled_columns(table: str) -> list[tuple[str, str, str]]:
+    """Columns of a table whose values are checked against others: ``(check, column, domain)``.
+
+    Values of one domain are compared with each other: a key with all its copies, a reference with its parent's keys.
+    """
+    found = [("key", PRIMARY_KEYS[table], table)] if table in PRIMARY_KEYS else []
+    found += [("reference", column, parent) for child, column, parent, _ in FOREIGN_KEYS if child == table]
+    return found + ([("unique", "shipment_id", "received shipments")] if table == "receptions" else [])
+
+
+def offending_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """Values that break a key, uniqueness or reference rule: ``domain``, ``value``, ``repeated`` and ``orphan``.
 
-    Every side table has ``check``, ``table_name``, ``column_name`` and the
-    offending row as JSON text, so tables of different schemas share one
-    layout.
+    Keys and references of all tables are stacked and counted in one shuffle, which
+    combines before it, so a reference that many rows share costs one row per task.
     """
-    def tagged(df: DataFrame, check: str, table: str, column: str) -> DataFrame:
-        return df.select(F.lit(check).alias("check"), F.lit(table).alias("table_name"),
-                         F.lit(column).alias("column_name"), _row_json(df).alias("row"))
-
-    key_rows = []
-    for name, key in PRIMARY_KEYS.items():
-        df = tables[name]
-        repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                    .where(F.col("_n") > 1).select(key))
-        bad = df.where(F.col(key).isNull()).unionByName(df.join(repeated, key, "left_semi"))
-        key_rows.append(tagged(bad, "key", name, key))
-
-    receptions = tables["receptions"]
-    repeated = (receptions.where(F.col("shipment_id").isNotNull()).groupBy("shipment_id")
-                .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("shipment_id"))
-    unique_rows = [tagged(receptions.join(repeated, "shipment_id", "left_semi"), "unique",
-                          "receptions", "shipment_id")]
-
-    reference_rows = []
-    for child, column, parent, key in FOREIGN_KEYS:
-        orphans = audit_foreign_key(tables[child], column, tables[parent], key)
-        bad = tables[child].join(orphans.select(F.col("orphan_value").alias(column)), column,
-                                 "left_semi")
-        reference_rows.append(tagged(bad, "reference", child, column))
-
-    enum_rows = [tagged(audit_enum(tables["shipments"], "declared_status", DECLARED_STATUSES),
-                        "enum", "shipments", "declared_status")]
-
-    length_rows = []
+    parts = []
     for name in SCHEMAS:
-        df = tables[name]
-        limits = declared_lengths(name)
-        # One scan per table: each row lists the columns it overflows, and is
-        # repeated once per such column.
-        too_long = F.filter(F.array(*[F.when(F.length(F.col(c)) > n, F.lit(c))
-                                      for c, n in limits.items()]), lambda c: c.isNotNull())
-        flagged = (df.select(_row_json(df).alias("row"), too_long.alias("_cols"))
-                   .where(F.size("_cols") > 0))
-        length_rows.append(flagged.select(F.lit("length").alias("check"),
-                                          F.lit(name).alias("table_name"),
-                                          F.explode("_cols").alias("column_name"), "row"))
-    return {"key": _union(key_rows), "unique": _union(unique_rows),
-            "reference": _union(reference_rows), "enum": _union(enum_rows),
-            "length": _union(length_rows)}
-
-
-def summarize_violations(side_tables: dict[str, DataFrame]) -> DataFrame:
+        checked = [F.struct(F.lit(domain).alias("domain"), F.col(column).alias("value"), F.lit(int(check != "reference")).alias("held"))
+                   for check, column, domain in _settled_columns(name)]
+        if checked:
+            parts.append(tables[name].select(F.explode(F.array(*checked)).alias("x")).select("x.*"))
+    return (_union(parts).where(F.col("value").isNotNull()).groupBy("domain", "value").agg(F.sum("held").alias("n"))
+            .select("domain", "value", (F.col("n") > 1).alias("repeated"), (F.col("n") == 0).alias("orphan"))
+            .where("repeated or orphan"))
+
+
+def violating_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows breaking each check: ``check``, ``table_name``, ``column_name`` and the row as JSON text.
+
+    Each table is read twice: once for the values that keys and references hold, and
+    once to find the rows with an offending value and to check everything that a
+    row tells by itself. Rows are turned into JSON only if they break a check.
+    """
+    ensure_checkpoint_dir(tables["shipments"].sparkSession)
+    offending = offending_values(tables).checkpoint()
+    sizes = {row["domain"]: row for row in offending.groupBy("domain").agg(
+        F.count_if("repeated").alias("repeated"), F.count_if("orphan").alias("orphan")).collect()}
+
+    def rows_of(name: str) -> DataFrame:
+        rows, broken = tables[name], []
+        breaks = lambda check, column, condition: broken.append(
+            F.when(condition, F.struct(F.lit(check).alias("check"), F.lit(column).alias("column_name"))))
+        for at, (check, column, domain) in enumerate(_settled_columns(name)):
+            kind = "orphan" if check == "reference" else "repeated"
+            count = sizes[domain][kind] if domain in sizes else 0
+            bad = F.lit(False)
+            if count:
+                values = offending.where((F.col("domain") == domain) & F.col(kind)).select(F.col("value").alias(column), F.lit(True).alias(f"_{at}"))
+                rows = rows.join(F.broadcast(values) if count <= MAX_BROADCAST_ROWS else values, column, "left")
+                bad = F.col(f"_{at}").isNotNull()
+            breaks(check, column, bad | F.col(column).isNull() if check == "key" else bad)
+        if name == "shipments":
+            breaks("enum", "declared_status", ~F.col("declared_status").isin(*DECLARED_STATUSES))
+        for column, length in declared_lengths(name).items():
+            breaks("length", column, F.length(column) > length)
+        checks = F.filter(F.array(*broken), lambda x: x.isNotNull())
+        return (rows.select(F.lit(name).alias("table_name"), F.when(F.size(checks) > 0, _row_json(tables[name])).alias("row"), F.explode(checks).alias("x"))
+                .select("x.check", "table_name", "x.column_name", "row"))
+
+    # Most of the time here goes into planning, which the tables don't need to wait for each other with.
+    with ThreadPoolExecutor() as pool:
+        return _union(list(pool.map(rows_of, SCHEMAS)))
+
+
+def summarize_violations(violations: DataFrame) -> DataFrame:
     """Number of violating rows per check, table and column."""
-    rows = _union(list(side_tables.values()))
-    return (rows.groupBy("check", "table_name", "column_name")
+    return (violations.groupBy("check", "table_name", "column_name")
             .agg(F.count(F.lit(1)).alias("violations")))
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.names import concat_names
@@ -37,25 +35,17 @@ def audit_text_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.audit_text_lengths(_all_tables(spark, base_dir))
 
 
-def data_quality_audit(spark: SparkSession, base_dir: str, parallel_jobs: int = 5) -> DataFrame:
-    """Write the violating rows of each check to its side table, then count them.
+def data_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the violating rows with a side table per check, then count them.
 
-    The counts are taken from the written side tables, so each check's rows
-    are computed once. Returns the written summary table.
+    The counts are taken from the written side tables, so the checks run once.
+    Returns the written summary table.
     """
-    side = quality.violating_rows(_all_tables(spark, base_dir))
-
-    def write(check: str) -> DataFrame:
-        path = result_path(spark, base_dir, f"data_quality_audit_violations/check={check}")
-        side[check].drop("check").write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path).selectExpr(f"'{check}' AS check", "*")
-
-    # The checks are independent jobs; submitting them together lets the
-    # scheduler run them side by side.
-    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        written = dict(zip(side, pool.map(write, side)))
-    summary = quality.summarize_violations(written)
-    return write_result(spark, summary, base_dir, "data_quality_audit")
+    path = result_path(spark, base_dir, "data_quality_audit_violations")
+    found = quality.violating_rows(_all_tables(spark, base_dir))
+    found.write.mode("overwrite").partitionBy("check").parquet(path)
+    written = spark.read.schema(found.schema).parquet(path)
+    return write_result(spark, quality.summarize_violations(written), base_dir, "data_quality_audit")
 
 
 def client_duplicate_candidates(spark: SparkSession, base_dir: str) -> DataFrame:

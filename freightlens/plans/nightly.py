@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ..operators import accounts, containers, maintenance, shipments, treasury
 from ..operators.common import distinct_parcels, distinct_payments, mark_distinct
-from ..session import ensure_checkpoint_dir
 from ..sources import loader
 from ..sources.tables import FreightTables
 from .output import result_path, write_result
@@ -77,14 +76,16 @@ def publish_reports(spark: SparkSession, base_dir: str, parallel_jobs: int = 4)
     """
     raw = FreightTables(spark, base_dir)
     # Four reports read parcels and payments without re-sent copies. The copies
-    # are dropped once, the result is written to the reliable checkpoint folder
-    # and marked distinct, so no report shuffles the largest table again for it.
+    # are dropped once, the result is written as a table of its own
+    # and marked distinct, so no report shuffles the largest table again for it
+    # and each reads only the columns it needs.
     # No published report shows the free texts, so they are left out.
-    ensure_checkpoint_dir(spark)
+    def without_copies(name: str, rows: DataFrame, key: str) -> DataFrame:
+        return mark_distinct(write_result(spark, rows, base_dir, f"published_inputs/{name}"), key)
+
     t = raw.replace(
-        parcels=mark_distinct(distinct_parcels(raw.parcels.drop("details")), "parcel_id").checkpoint(eager=True),
-        payments=mark_distinct(distinct_payments(raw.payments.drop("reason")), "payment_id")
-        .checkpoint(eager=True))
+        parcels=without_copies("parcels", distinct_parcels(raw.parcels.drop("details")), "parcel_id"),
+        payments=without_copies("payments", distinct_payments(raw.payments.drop("reason")), "payment_id"))
     builders = build_reports(t)
     published: dict[str, DataFrame] = {}
 
