@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import charge, dec, month_start, round2, zero
 from ..session import ensure_checkpoint_dir
-from .common import distinct_parcels, join_counted, join_dimension, left_join_lookup, number_in_order
+from .accounts import client_balance_credit
+from .common import (distinct_parcels, join_counted, join_dimension, join_salting_hot_keys, left_join_lookup,
+                     number_in_order)
+from .containers import container_client_balance
 
 WEIGHT, CONTAINER = "WEIGHT", "CONTAINER"
 
@@ -111,6 +114,52 @@ def client_retention_by_cohort(clients: DataFrame, parcels: DataFrame, shipments
                     (F.col("active_clients") / F.col("cohort_size")).alias("retention")))
 
 
+def arrival_notices(clients: DataFrame, shipments: DataFrame, parcels: DataFrame, payments: DataFrame, containers: DataFrame,
+                    packages: DataFrame, container_payments: DataFrame, receptions: DataFrame) -> DataFrame:
+    """What each client has to collect from every shipment and container that arrived, and what they owe in all.
+
+    Freight arrives with its earliest dated reception. ``balance_due`` covers both business
+    lines and is positive where the client owes. Lines are summed per client and
+    shipment or container first; the notices of a client with very many are spread over several tasks.
+    """
+    def waiting(kind: str, carriers: DataFrame, key: str, lines: DataFrame, amount: F.Column) -> DataFrame:
+        arrived = (receptions.where(F.col(key).isNotNull() & F.col("reception_date").isNotNull())
+                   .groupBy(key).agg(F.min("reception_date").alias("arrival_date")).join(carriers.select(key), key, "left_semi"))
+        sums = (lines.where(F.col(key).isNotNull() & F.col("client_id").isNotNull()).groupBy(key, "client_id")
+                .agg(F.count(F.lit(1)).alias("item_count"), dec(zero(F.sum("weight_kg")), 38, 3).alias("total_weight"),
+                     dec(zero(F.sum(amount)), 38, 5).alias("charge")))
+        return sums.join(arrived, key).select(F.lit(kind).alias("freight_type"), F.col(key).alias("freight_id"), "client_id",
+                                              "arrival_date", "item_count", "total_weight", "charge")
+
+    notices = (waiting("shipment", shipments, "shipment_id", distinct_parcels(parcels), charge("weight_kg", "price_per_kg"))
+               .unionByName(waiting("container", containers, "container_id", packages, charge("feet", "price_per_foot"))))
+    credit = client_balance_credit(clients, parcels, payments).select("client_id", F.col("balance").alias("credit"))
+    owed = container_client_balance(clients, packages, container_payments).select("client_id", "balance")
+    balances = (clients.select("client_id", "client_name", "phone").join(credit, "client_id").join(owed, "client_id")
+                .withColumn("balance_due", dec(F.col("balance") - F.col("credit"), 38, 5)).drop("balance", "credit"))
+    ensure_checkpoint_dir(clients.sparkSession)
+    return join_salting_hot_keys(notices.checkpoint(), balances, "client_id", "freight_id").select(
+        "freight_type", "freight_id", "client_id", "client_name", "phone", "arrival_date", "item_count", "total_weight",
+        "charge", "balance_due")
+
+
+ARRIVAL_NOTICES = """
+WITH p AS (SELECT DISTINCT * FROM parcels), y AS (SELECT DISTINCT * FROM payments),
+lines AS (SELECT 'shipment' AS kind, shipment_id AS id, client_id, weight_kg, weight_kg * price_per_kg AS charge FROM p
+          UNION ALL SELECT 'container', container_id, client_id, weight_kg, feet * price_per_foot FROM container_packages),
+moves AS (SELECT client_id, charge AS owed FROM lines UNION ALL SELECT client_id, -amount FROM y
+          UNION ALL SELECT client_id, -amount FROM container_payments),
+arrived AS (SELECT 'shipment' AS kind, shipment_id AS id, min(reception_date) AS day FROM receptions
+            WHERE shipment_id IN (SELECT shipment_id FROM shipments) GROUP BY shipment_id
+            UNION ALL SELECT 'container', container_id, min(reception_date) FROM receptions
+            WHERE container_id IN (SELECT container_id FROM containers) GROUP BY container_id)
+SELECT l.kind AS freight_type, l.id AS freight_id, c.client_id, c.client_name, c.phone, a.day AS arrival_date,
+       CAST(count(*) AS BIGINT) AS item_count, coalesce(sum(l.weight_kg), 0) AS total_weight, coalesce(sum(l.charge), 0) AS charge,
+       coalesce((SELECT sum(m.owed) FROM moves m WHERE m.client_id = c.client_id), 0) AS balance_due
+FROM lines l JOIN client_accounts c ON c.client_id = l.client_id JOIN arrived a ON a.kind = l.kind AND a.id = l.id
+WHERE a.day IS NOT NULL GROUP BY l.kind, l.id, c.client_id, c.client_name, c.phone, a.day
+"""
+
 _LINES = """
   SELECT p.parcel_id AS line_id, p.client_id, p.weight_kg * p.price_per_kg AS weight, NULL AS feet,
          CAST(date_trunc('month', s.ship_date) AS DATE) AS period

@@ -10,10 +10,11 @@ deduplication.
 from __future__ import annotations
 
 from ..sources.tables import PRIMARY_KEYS, SCHEMAS
-from .billing import CLIENT_RETENTION_BY_COHORT, MONTHLY_INVOICE_RUN
+from .billing import ARRIVAL_NOTICES, CLIENT_RETENTION_BY_COHORT, MONTHLY_INVOICE_RUN
+from .ledger import GENERAL_LEDGER
 from .quality import FOREIGN_KEYS, declared_lengths
 from .repair import REPAIR_REFERENCE_CODES
-from .settlement import CLIENT_PAYMENT_DELAY
+from .settlement import CLIENT_PAYMENT_DELAY, CONTAINER_INVOICE_SETTLEMENT
 
 # French month names without accents, January to December, as a DuckDB list.
 _MONTHS = ("['JANVIER','FEVRIER','MARS','AVRIL','MAI','JUIN','JUILLET','AOUT','SEPTEMBRE',"
@@ -686,6 +687,9 @@ REFERENCE_SQL = {
     "client_payment_delay": CLIENT_PAYMENT_DELAY,
     "client_retention_by_cohort": CLIENT_RETENTION_BY_COHORT,
     "monthly_invoice_run": MONTHLY_INVOICE_RUN,
+    "container_invoice_settlement": CONTAINER_INVOICE_SETTLEMENT,
+    "arrival_notices": ARRIVAL_NOTICES,
+    "general_ledger": GENERAL_LEDGER,
     "container_margins": CONTAINER_MARGINS,
     "container_load": CONTAINER_LOAD,
     "container_tracking": CONTAINER_TRACKING,

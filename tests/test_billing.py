@@ -8,7 +8,7 @@ from decimal import Decimal
 from compare import data_dir
 from freightlens.operators.common import join_counted, left_join_lookup, number_in_order
 from freightlens.operators.settlement import settle_in_order
-from freightlens.plans import audits, billing
+from freightlens.plans import audits, billing, reports
 from freightlens.plans.output import result_path
 from freightlens.sources.tables import FreightTables
 
@@ -70,6 +70,31 @@ def test_repaired_tables_need_no_repair(spark):
             == {(r.table_name, r.column_name): r.sound_rows + r.repaired_rows for r in first})
 
 
+def test_open_container_invoices_add_up_to_the_balance(spark):
+    base = data_dir("odd")
+    opened = defaultdict(Decimal)
+    for r in billing.container_invoice_settlement(spark, base).collect():
+        assert r.open_amount >= 0 and r.paid_on_account >= 0
+        opened[r.client_id] += r.open_amount
+    left = {r.client_id: r.left_on_account for r in spark.read.parquet(result_path(spark, base, "container_client_accounts")).collect()}
+    balances = {r.client_id: r.balance for r in reports.container_client_balance(spark, base).collect()}
+    assert {c: b for c, b in balances.items() if b} == {c: opened[c] - left.get(c, 0) for c in balances if opened[c] != left.get(c, 0)}
+    assert any(x > 0 for x in left.values()) and any(x > 0 for x in opened.values())
+
+
+def test_books_balance_every_month(spark):
+    base = data_dir("odd")
+    months = defaultdict(list)
+    for r in billing.general_ledger(spark, base).collect():
+        months[r.period].append(r)
+    for rows in months.values():
+        assert len(rows) == 6 and sum(r.debit for r in rows) == sum(r.credit for r in rows) and sum(r.closing for r in rows) == 0
+    t = FreightTables(spark, base)
+    written = sum(spark.read.parquet(result_path(spark, base, name)).count() for name in ("journal", "journal_unposted"))
+    assert written == (t.parcels.distinct().count() + t.payments.distinct().count()
+                       + sum(t.table(name).count() for name in ("container_packages", "container_payments", "expenses", "budgets")))
+
+
 def test_rows_are_numbered_in_order_over_many_tasks(spark):
     rows = spark.range(5000).selectExpr("id % 71 as a", "5000 - id as b").repartition(7)
     found = [(r.a, r.b, r.n) for r in number_in_order(rows, ["a", "b"], "n").collect()]
