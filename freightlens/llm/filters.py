@@ -170,7 +170,7 @@ def filter_interactions(documents: DataFrame, labels: DataFrame, key: str = "doc
     failed, n = F.col("failed"), F.col("n")
     own, earlier = failed.bitwiseAND(F.col("own")) != 0, failed.bitwiseAND(F.col("earlier")) != 0
     removed = own & ~earlier
-    number = lambda condition, value=n: F.sum(F.when(condition, value).otherwise(0))
+    number = lambda condition, value=n: F.sum(F.when(condition, value).otherwise(0))
     # Of the filters that a document fails, each comes first in an equal share of the orders.
     share = n * F.lit(factorial(len(names))) / F.bit_count("failed")
     return (counted.select("*", F.explode(every_step).alias("s")).select("*", "s.*")

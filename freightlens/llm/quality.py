@@ -101,7 +101,7 @@ class GatedAttention:
     def fit(self, passages: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> GatedAttention:
         random = np.random.default_rng(self.seed)
         self.center, self.scale = passages.mean(0), passages.std(0) + 0.02
-        draw = lambda *shape: random.normal(0, 1 / np.sqrt(shape[0]), shape)
+        draw = lambda *shape: random.normal(0, 1 / np.sqrt(shape[0]), shape)
         share = np.clip(labels.mean(), 0.01, 0.99)
         self.weights = [draw(passages.shape[1], self.hidden), np.zeros(self.hidden),
                         draw(self.hidden, self.gates), draw(self.hidden, self.gates), draw(self.gates),

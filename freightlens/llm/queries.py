@@ -70,7 +70,7 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
         "payload_digest": F.when(is_revisit, F.substring_index("declared_digest", ":", -1))
         .otherwise(warc.base32_sha1(F.col("payload"))),
         "notes": F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))}).drop("payload")
-    note = lambda name: F.regexp_extract("metadata.notes", rf"(?:^|\n){name}: (-?\d+)", 1)
+    note = lambda name: F.regexp_extract("metadata.notes", rf"(?:^|\n){name}: (-?\d+)", 1)
     return warc.assemble_captures(records).select(
         F.nullif(note("page-id"), F.lit("")).cast("long").alias("page_id"),
         "payload_bytes", "payload_digest", "record_type",

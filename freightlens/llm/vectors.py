@@ -189,7 +189,7 @@ def nearest_by_product(vectors: DataFrame, queries: Column, k: int = 5, key: str
         F.ceil(F.count_if("_asks") / BLOCK).cast("int").alias("_sets"))
     sized = rows.withColumn("_size", F.size("_vector")).join(F.broadcast(counted), "_size")
     part, group = F.pmod(F.xxhash64("_id"), "_parts").cast("int"), F.pmod(F.xxhash64("_id"), "_sets").cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     columns = ["_size", "_part", "_set", "_asking", "_id", "_vector", "_table"]
     asking = sized.where("_asks").withColumns({"_set": group, "_asking": F.lit(True)}).withColumn("_part", every("_parts"))
     offered = sized.where("_sets > 0").withColumns({"_part": part, "_asking": F.lit(False)}).withColumn("_set", every("_sets"))

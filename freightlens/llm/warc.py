@@ -38,7 +38,7 @@ def base32_sha1(payload: Column) -> Column:
 def _record_id(role: str, key: Column) -> Column:
     """A name-based UUID: the same page and role give the same identifier."""
     name = F.md5(F.concat(F.lit(role + ":"), F.coalesce(key.cast("string"), F.lit(""))).cast("binary"))
-    part = lambda at, size: F.substring(name, at, size)
+    part = lambda at, size: F.substring(name, at, size)
     return F.concat(F.lit("<urn:uuid:"), part(1, 8), F.lit("-"), part(9, 4), F.lit("-3"), part(14, 3), F.lit("-8"),
                     part(18, 3), F.lit("-"), part(21, 12), F.lit(">"))
 
@@ -108,7 +108,7 @@ def _fields(head: bytes) -> dict[str, list[str]]:
 
 def _parse(head: bytes, block: bytes) -> dict:
     fields = _fields(head)
-    one = lambda name: fields.get(name, [None])[0]
+    one = lambda name: fields.get(name, [None])[0]
     header, payload = "", block
     if (one("content-type") or "").startswith("application/http"):
         start, _, payload = block.partition(b"\r\n\r\n")

@@ -49,7 +49,7 @@ def corpus():
 def folder(spark, corpus, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("corpus"))
     documents, labels, items = corpus
-    write = lambda rows, schema, name: spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{path}/{name}.parquet")
+    write = lambda rows, schema, name: spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{path}/{name}.parquet")
     write([(*row, "x") for row in documents], "doc_id long, text string, lang string, part string", "documents")
     write(labels, "doc_id long, quality int, toxic int", "labels")
     write(items, "item_id long, text string", "benchmark")
