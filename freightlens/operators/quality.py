@@ -199,7 +199,7 @@ def violating_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
     def rows_of(name: str) -> DataFrame:
         rows, broken = tables[name], []
-        breaks = lambda check, column, condition: broken.append(
+        breaks = lambda check, column, condition: broken.append(
             F.when(condition, F.struct(F.lit(check).alias("check"), F.lit(column).alias("column_name"))))
         for at, (check, column, domain) in enumerate(_settled_columns(name)):
             kind = "orphan" if check == "reference" else "repeated"

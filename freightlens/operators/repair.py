@@ -64,7 +64,7 @@ def repair_reference_codes(tables: dict[str, DataFrame]) -> Repair:
 
     every = keys.sparkSession.createDataFrame([(child, column) for child, column, *_ in FOREIGN_KEYS],
                                               "table_name string, column_name string")
-    rows = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("row_count"))), F.lit(0)).alias
+    rows = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("row_count"))), F.lit(0)).alias
     report = (every.join(values, ["table_name", "column_name"], "left").groupBy("table_name", "column_name")
               .agg(rows(F.col("sound"))("sound_rows"), rows(F.col("code").isNotNull())("repaired_rows"),
                    rows(~F.col("sound") & F.col("code").isNull())("unresolved_rows")))

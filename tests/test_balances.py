@@ -64,7 +64,7 @@ def test_exports_of_one_date_keep_separate_results(spark):
 
 def test_upsert_that_stops_at_any_moment(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path / "t"), ["k"], fold_after=3)
-    rows = lambda items: spark.createDataFrame(list(items), "k int, v string")
+    rows = lambda items: spark.createDataFrame(list(items), "k int, v string")
     table.initialize(rows([(i, "old") for i in range(50)] + [(None, "old")]))
     expected = {i: "old" for i in [*range(50), None]}
     create = spark.createDataFrame

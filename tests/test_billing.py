@@ -15,7 +15,7 @@ from freightlens.sources.tables import FreightTables
 
 def test_settlement_equals_a_queue(spark):
     source = random.Random(4)
-    day = lambda: dt.date(2024, 1, 1) + dt.timedelta(source.randrange(60))
+    day = lambda: dt.date(2024, 1, 1) + dt.timedelta(source.randrange(60))
     sides = [{(k, day()): source.choice([-5, 0, 10, 10, 25, 40]) for k in range(12) for _ in range(source.randrange(9))} for _ in range(2)]
     frames = [spark.createDataFrame([(k, at, Decimal(x)) for (k, at), x in side.items()], "k int, at date, amount decimal(38,5)")
               for side in sides]
