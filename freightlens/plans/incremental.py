@@ -9,8 +9,14 @@ upsert. Rerunning a batch, whether recorded or interrupted midway, rewrites the
 same deltas and the same rows, so nothing is lost or counted twice.
 
 Batches may be merged in any order. Parcels may be re-sent in another batch; the
-ids of parcels already taken are kept in a partition per batch, and a batch's
-parcels are reduced to those no merged batch has taken.
+ids of parcels already taken are kept, and a batch's parcels are reduced to those
+no merged batch has taken.
+
+Ids are usually given out in order, so a batch holds recent parcels of recent
+shipments and a few old ones. All state is therefore cut by key range: keys that
+start alike share a folder, and a merge opens only the folders its own keys fall
+in. Its cost follows the size of the batch, not that of everything merged before.
+Where ids are random, every folder is opened and the results are the same.
 """
 
 from __future__ import annotations
@@ -18,14 +24,42 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.expressions import status
 from ..operators import shipments as ship_ops
 from ..operators.common import distinct_parcels, parcel_totals
 from ..streaming.keyed_table import KeyedTable
+from .output import read_if_written
+
+# Columns of the state tables, beside their partitions ``batch`` and ``range``.
+STATE = {
+    "parcels_seen": "parcel_id string",
+    "parcel_deltas": "shipment_id string, parcel_count bigint, total_weight decimal(22,3), freight decimal(35,5)",
+    "expense_deltas": "shipment_id string, other_costs decimal(28,2)",
+    "reception_deltas": "shipment_id string, reception_date date",
+}
+# Most key ranges that the shipments, or the parcels of the first batch, are cut into.
+FIRST_RANGES = 16
+# Most folders of a batch, whatever later keys look like.
+MAX_RANGES = 4096
+# Parcels of no known shipment are summed up for one row of the table, so they stay together.
+UNASSIGNED = -1
+
+
+def common_start(keys: DataFrame, key: str, ranges: int = FIRST_RANGES, longest: int = 24) -> int | None:
+    """How many leading characters cut the keys into as many ranges as possible, but at most about ``ranges``.
+
+    None when there is no key.
+    """
+    counts = keys.agg(*[F.approx_count_distinct(F.substring(key, 1, n)) for n in range(1, longest + 1)]).first()
+    return sum(1 for n in counts if n <= ranges) if counts[0] else None
+
+
+def key_range(key: str, start: int) -> Column:
+    """The folder of a key: one for all keys with the same ``start`` characters."""
+    return F.pmod(F.xxhash64(F.substring(key, 1, start)), F.lit(MAX_RANGES)).cast("int")
 
 
 class ShipmentCostMerger:
@@ -43,18 +77,25 @@ class ShipmentCostMerger:
         base = f"{self.root}/{name}"
         return base if batch is None else f"{base}/batch={batch}"
 
-    def _read(self, name: str, batches: set[int]) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._path(name)).where(F.col("batch").isin(sorted(batches)))
-        except AnalysisException:
-            return None
+    def opened(self, name: str, batches: set[int], ranges: set[int]) -> DataFrame:
+        """The rows of a state table that these batches wrote in these key ranges; no other file is read."""
+        return (self.spark.read.schema(f"{STATE[name]}, batch long, range int").parquet(self._path(name))
+                .where(F.col("batch").isin(sorted(batches)) & F.col("range").isin(sorted(ranges))))
 
     def merged_batches(self) -> set[int]:
-        try:
-            log = self.spark.read.parquet(self._path("merged"))
-        except AnalysisException:
-            return set()
-        return {r["merged"] for r in log.select("merged").collect()}
+        log = read_if_written(self.spark, self._path("merged"), "merged long")
+        return set() if log is None else {r["merged"] for r in log.collect()}
+
+    def _range(self, key: str, keys: DataFrame) -> Column:
+        """The folder of a key, cut as the first keys suggested and the same ever since."""
+        path = self._path(f"starts/{key}")
+        kept = read_if_written(self.spark, path, "start int")
+        known = kept.first() if kept is not None else None
+        start = known["start"] if known else common_start(keys, key)
+        # A first batch without parcels leaves the choice to the next one.
+        if not known and (start is not None or keys is self.shipments):
+            self.spark.createDataFrame([(start or 0,)], "start int").coalesce(1).write.mode("overwrite").parquet(path)
+        return key_range(key, start or 0)
 
     def table(self) -> DataFrame:
         return self.costs.read()
@@ -80,36 +121,42 @@ class ShipmentCostMerger:
         if not self.costs.exists():
             self._initialize()
 
-        seen = self._read("parcels_seen", merged)
+        parcel_range, shipment_range = self._range("parcel_id", parcels), self._range("shipment_id", self.shipments)
         fresh = distinct_parcels(parcels)
-        if seen is not None:
-            fresh = fresh.join(seen.select("parcel_id"), "parcel_id", "left_anti")
+        if merged:
+            ranges = {r[0] for r in parcels.select(parcel_range).distinct().collect()}
+            fresh = fresh.join(self.opened("parcels_seen", merged, ranges).select("parcel_id"), "parcel_id", "left_anti")
         # The batch's new parcels feed two writes; they are kept rather than
         # deduplicated against the seen ids twice.
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        known = self.shipments.select("shipment_id", F.lit(True).alias("_known"))
         outputs = {
-            "parcels_seen": fresh.select("parcel_id"),
-            "parcel_deltas": parcel_totals(fresh, "shipment_id"),
-            "expense_deltas": ship_ops.shipment_other_costs(expenses),
-            "reception_deltas": ship_ops.first_shipment_reception(receptions),
+            "parcels_seen": fresh.select("parcel_id", parcel_range.alias("range")),
+            "parcel_deltas": (parcel_totals(fresh, "shipment_id").join(known, "shipment_id", "left")
+                              .withColumn("range", F.when(F.col("_known"), shipment_range).otherwise(UNASSIGNED)).drop("_known")),
+            "expense_deltas": ship_ops.shipment_other_costs(expenses).withColumn("range", shipment_range),
+            "reception_deltas": ship_ops.first_shipment_reception(receptions).withColumn("range", shipment_range),
         }
 
         def write(name: str) -> None:
-            outputs[name].write.mode("overwrite").parquet(self._path(name, batch))
+            # Rebalanced, so that a folder gets few files and a large one is still written by several tasks.
+            (outputs[name].hint("rebalance", F.col("range")).write.partitionBy("range").mode("overwrite")
+             .parquet(self._path(name, batch)))
 
         # The four writes are independent jobs, submitted together.
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
             list(pool.map(write, outputs))
         fresh.unpersist()
 
-        parcel_d = self._read("parcel_deltas", merged | {batch})
-        expense_d = self._read("expense_deltas", merged | {batch})
-        reception_d = self._read("reception_deltas", merged | {batch})
-        this_batch = F.col("batch") == batch
-        touched = (parcel_d.where(this_batch).select("shipment_id")
-                   .unionByName(expense_d.where(this_batch).select("shipment_id"))
-                   .unionByName(reception_d.where(this_batch).select("shipment_id"))
-                   .where(F.col("shipment_id").isNotNull()).distinct())
+        deltas = ("parcel_deltas", "expense_deltas", "reception_deltas")
+        own = None
+        for name in deltas:
+            part = (self.spark.read.schema(f"{STATE[name]}, range int").parquet(self._path(name, batch))
+                    .where((F.col("range") != UNASSIGNED) & F.col("shipment_id").isNotNull()).select("shipment_id", "range"))
+            own = part if own is None else own.unionByName(part)
+        touched = own.select("shipment_id").distinct()
+        ranges = {r["range"] for r in own.select("range").distinct().collect()}
+        parcel_d, expense_d, reception_d = (self.opened(name, merged | {batch}, ranges) for name in deltas)
 
         def totals_of(delta: DataFrame, *aggs) -> DataFrame:
             return delta.join(touched, "shipment_id", "left_semi").groupBy("shipment_id").agg(*aggs)
@@ -124,10 +171,7 @@ class ShipmentCostMerger:
                     .withColumn("status", status("ship_date", "reception_date")))
         changed = ship_ops.rounded_shipment_rows(received, self.destinations, per_shipment)
 
-        unmatched = (parcel_d.where(F.col("shipment_id").isNull())
-                     .unionByName(parcel_d.where(F.col("shipment_id").isNotNull())
-                                  .join(self.shipments.select("shipment_id"), "shipment_id",
-                                        "left_anti"))
+        unmatched = (self.opened("parcel_deltas", merged | {batch}, {UNASSIGNED})
                      .groupBy("shipment_id")
                      .agg(F.sum("parcel_count").alias("parcel_count"),
                           F.sum("total_weight").alias("total_weight"),

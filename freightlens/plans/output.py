@@ -38,10 +38,13 @@ def write_result(spark: SparkSession, df: DataFrame, base_dir: str, name: str) -
     return spark.read.parquet(path)
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None where nothing has been written yet."""
+def read_if_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet.
+
+    With a schema given, what a write that stopped before its end left behind reads as an empty table.
+    """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

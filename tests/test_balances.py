@@ -99,6 +99,34 @@ def test_batches_merge_in_any_order(spark, tmp_path, order):
     assert (row.parcel_count, row.freight) == (3, 20)
 
 
+def test_a_merge_opens_only_the_ranges_of_its_own_keys(spark, tmp_path):
+    from freightlens.operators.shipments import shipment_cost
+    from freightlens.plans.incremental import ShipmentCostMerger
+
+    shipments = frame(spark, "shipments", [{"shipment_id": f"S{n:05}"} for n in range(600)])
+    others = [frame(spark, name, []) for name in ("receptions", "destinations", "expenses")]
+    merger = ShipmentCostMerger(spark, str(tmp_path), shipments, others[1])
+    opened, seen = [], merger.opened
+
+    def counting(name, batches, ranges):
+        rows = seen(name, batches, ranges)
+        opened[-1] += rows.count()
+        return rows
+
+    merger.opened = counting
+    everything = []
+    for k in range(6):
+        # 600 parcels of 100 new shipments, and an old parcel once more.
+        rows = [{"parcel_id": f"P{n:06}", "shipment_id": f"S{n // 6:05}", "weight_kg": Decimal(1), "price_per_kg": Decimal(2)}
+                for n in [*range(600 * k, 600 * (k + 1)), 0]]
+        everything += rows
+        opened.append(0)
+        merger.merge(k, frame(spark, "parcels", rows), others[2], others[0])
+    assert max(opened[2:]) <= opened[1] < 1200
+    expected = shipment_cost(shipments, others[0], others[1], frame(spark, "parcels", everything), others[2])
+    assert sorted(map(str, merger.table().collect())) == sorted(map(str, expected.collect()))
+
+
 def test_month_links_and_seasons(spark):
     import datetime as dt
 
