@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .samples import sample_rows
+from .samples import sample_each
 from .words import segments, text_bytes
 
 DIMENSIONS = 2048
 MAX_TRAINING_DOCUMENTS = 2000
+MAX_LANGUAGES = 200
 SEGMENT_ROWS = 512
 UNKNOWN = "und"
 
@@ -158,22 +159,18 @@ class LanguageTree:
 
 
 def fit_languages(documents: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
-                  max_documents: int = MAX_TRAINING_DOCUMENTS) -> LanguageTree | None:
+                  max_documents: int = MAX_TRAINING_DOCUMENTS, max_languages: int = MAX_LANGUAGES) -> LanguageTree | None:
     """Learn languages from labelled documents.
 
     At most ``max_documents`` documents with a language are used, chosen by a
     hash of their key and spread over the languages, so that rare languages are
-    learned too. Spark computes their letter profiles; only these come to the
-    driver. Returns None when no document has a language.
+    learned too. Of more than ``max_languages`` values the most common ones are
+    learned; there are fewer two-letter codes, so the others are mostly typing
+    errors. Spark computes the letter profiles; only these come to the driver.
+    Returns None when no document has a language.
     """
     known = documents.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(key, language)
-    found = [row[0] for row in known.groupBy(language).count().orderBy(F.desc("count"), language).collect()]
-    if not found:
-        return None
-    chosen = None
-    for name in found:
-        part = sample_rows(known.where(F.col(language) == name), key, -(-max_documents // len(found)))
-        chosen = part if chosen is None else chosen.union(part)
+    chosen = sample_each(known, language, key, max_documents, max_languages)
     rows = documents.join(F.broadcast(chosen.select(key).distinct()), key).select(
         F.col(language).alias("_language"), F.col(text).alias("_text")).dropna()
 
@@ -185,6 +182,8 @@ def fit_languages(documents: DataFrame, key: str = "doc_id", text: str = "text",
                                        "_profile": pa.array(blobs, pa.binary())})
 
     learned = rows.mapInArrow(profile, "_language string, _profile binary").toPandas()
+    if not len(learned):
+        return None
     learned = learned.sort_values(["_language", "_profile"])
     profiles = np.frombuffer(b"".join(learned["_profile"]), dtype=np.float32).reshape(-1, DIMENSIONS)
     return LanguageTree(profiles, learned["_language"].to_numpy().astype(str))

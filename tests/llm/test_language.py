@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from freightlens.llm.language import LanguageTree, family_of, fit_languages, identify_languages, ngram_profiles
+from freightlens.llm.samples import sample_each, sample_rows
 
 SYLLABLES = {"en": ["th", "ing", "er", "and"], "de": ["sch", "ung", "ein", "ü"],
              "fr": ["eau", "que", "ê", "oi"], "es": ["ción", "ñ", "ado", "os"], "xx": ["zq", "vv", "kx", "jj"]}
@@ -31,7 +32,19 @@ def test_held_out_documents_and_odd_rows(spark):
     assert all(0 <= score <= 1 for _, _, score in found)
 
 
+def test_thousands_of_mistyped_languages(spark):
+    made = [(i * 2 + k, text(name, i), name) for i in range(300) for k, name in enumerate(("en", "de"))]
+    mistyped = [(1000 + i, text("fr", i), f"?{i}") for i in range(5000)]
+    frame = spark.createDataFrame(made + mistyped, "doc_id long, text string, lang string")
+    model = fit_languages(frame, max_languages=40)
+    assert len(model.languages) == 40 and {"en", "de"} < set(model.languages)
+    sample = sample_each(frame, "lang", "doc_id", 100, 2).collect()
+    lowest = {name: sample_rows(frame.where(frame.lang == name), "doc_id", 50).collect() for name in ("en", "de")}
+    assert sorted(r.doc_id for r in sample) == sorted(r.doc_id for rows in lowest.values() for r in rows)
+
+
 def test_no_language_known(spark):
+    assert fit_languages(spark.createDataFrame([], "doc_id long, text string, lang string")) is None
     frame = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert fit_languages(frame) is None
     assert identify_languages(frame, None).first().language.lang == "und"
