@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import (PENDING, charge, dec, month_start, reception_text, status,
                                      zero)
-from .common import exact_quantile_positions
+from .common import exact_quantile_positions, left_join_lookup
 
 
 def dispatched_containers(containers: DataFrame, dispatches: DataFrame) -> DataFrame:
@@ -144,14 +144,15 @@ def container_client_invoices(packages: DataFrame, clients: DataFrame,
     packages of an unknown client keep a NULL client. Containers without
     packages do not appear. Pairs are pre-summed before the lookups, so the
     joins see one row per (container, client) pair rather than per package.
+    Pairs without a container or a client match nothing and are spread over all tasks.
     """
     pairs = (packages.groupBy("container_id", "client_id")
              .agg(F.sum(charge("feet", "price_per_foot")).alias("invoice_total")))
     known_containers = containers.select("container_id", F.lit(True).alias("_known_container"))
     known_clients = clients.select("client_id", "client_name", "phone",
                                    F.lit(True).alias("_known_client"))
-    resolved = (pairs.join(known_containers, "container_id", "left")
-                .join(known_clients, "client_id", "left")
+    contained = left_join_lookup(pairs, known_containers, "container_id", "client_id")
+    resolved = (left_join_lookup(contained, known_clients, "client_id", "container_id")
                 .select(F.when(F.col("_known_container"), F.col("container_id"))
                         .otherwise(F.lit("NONE")).alias("container_id"),
                         F.when(F.col("_known_client"), F.col("client_id")).alias("client_id"),
