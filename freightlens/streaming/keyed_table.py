@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.output import read_if_written
+
 VERSION = "_version"
+LOG_SCHEMA = "version long, folder string, whole boolean"
 
 
 class KeyedTable:
@@ -32,10 +34,10 @@ class KeyedTable:
 
     def _parts(self) -> list:
         """Log rows in use, oldest first: the last starting point and the changes since."""
-        try:
-            log = self.spark.read.parquet(f"{self.path}/log").orderBy("version").collect()
-        except AnalysisException:
+        written = read_if_written(self.spark, f"{self.path}/log", LOG_SCHEMA)
+        if written is None:
             return []
+        log = written.orderBy("version").collect()
         start = max((i for i, part in enumerate(log) if part.whole), default=0)
         return log[start:]
 
@@ -61,7 +63,7 @@ class KeyedTable:
         folder = f"rows-{version}-{uuid.uuid4()}"
         rows.write.parquet(f"{self.path}/{folder}")
         # One task writes the log row as one file, so it appears at once or not at all.
-        (self.spark.createDataFrame([(version, folder, whole)], "version long, folder string, whole boolean")
+        (self.spark.createDataFrame([(version, folder, whole)], LOG_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{self.path}/log"))
 
     def initialize(self, rows: DataFrame) -> None:

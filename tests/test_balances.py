@@ -62,6 +62,19 @@ def test_exports_of_one_date_keep_separate_results(spark):
     assert result_path(spark, "/data/north/2025-06-30/", "x") in paths
 
 
+def test_a_log_that_cannot_be_read_is_no_new_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    assert not table.exists()
+    # What a first write leaves behind that stopped before its end.
+    (tmp_path / "t" / "log" / "_temporary").mkdir(parents=True)
+    assert not table.exists()
+    # Made up for the test: a damaged file.
+    (tmp_path / "t" / "log" / "part-0.parquet").write_bytes(b"damaged, not Parquet")
+    with pytest.raises(Exception, match="part-0.parquet"):
+        table.upsert(spark.createDataFrame([(1, "a")], "k int, v string"))
+    assert [x.name for x in (tmp_path / "t").iterdir()] == ["log"]
+
+
 def test_upsert_that_stops_at_any_moment(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path / "t"), ["k"], fold_after=3)
     rows = lambda items: spark.createDataFrame(list(items), "k int, v string")
