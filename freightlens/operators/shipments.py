@@ -113,25 +113,29 @@ ROUNDED_COLUMNS = ("shipment_id", "ship_date", "status", "reception_text", "parc
                    "destination_name", "total_weight", "freight")
 
 
-def _rounded(rows: DataFrame) -> DataFrame:
+def _rounded(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.select("shipment_id", "ship_date", "status", "reception_text",
                        zero("parcel_count").cast("bigint").alias("parcel_count"),
                        "label", "destination_name",
                        dec(zero(round2("total_weight")), 38, 2).alias("total_weight"),
-                       dec(zero(round2("freight")), 38, 2).alias("freight"))
+                       dec(zero(round2("freight")), 38, 2).alias("freight"), *kept)
 
 
 def rounded_shipment_rows(received: DataFrame, destinations: DataFrame,
-                          per_shipment: DataFrame) -> DataFrame:
+                          per_shipment: DataFrame | None = None) -> DataFrame:
     """Rows of the given shipments with rounded parcel measures, zero-filled.
 
     ``received`` holds shipments with their first ``reception_date`` and
     ``status``; ``per_shipment`` holds unrounded parcel totals per shipment.
+    Without it, ``received`` carries these totals and its ``other_costs`` itself,
+    and the latter stay in the result.
     """
     names = destinations.select("destination_id", "destination_name")
     tracked = join_dimension(received, names, "destination_id")
-    return _rounded(tracked.join(per_shipment, "shipment_id", "left")
-                    .withColumn("reception_text", reception_text("reception_date", PENDING)))
+    tracked = tracked.withColumn("reception_text", reception_text("reception_date", PENDING))
+    if per_shipment is None:
+        return _rounded(tracked, "other_costs")
+    return _rounded(tracked.join(per_shipment, "shipment_id", "left"))
 
 
 def rounded_unassigned_row(shipments: DataFrame, destinations: DataFrame,
@@ -145,12 +149,13 @@ def rounded_unassigned_row(shipments: DataFrame, destinations: DataFrame,
     return _rounded(row.unionByName(empty, allowMissingColumns=True))
 
 
-def with_other_costs(rows: DataFrame, other_costs: DataFrame) -> DataFrame:
+def with_other_costs(rows: DataFrame, other_costs: DataFrame | None = None) -> DataFrame:
     """Add rounded, zero-filled other costs and the total cost to rounded shipment rows.
 
-    NULL keys never match, so the unassigned row keeps NULL in both.
+    NULL keys never match, so the unassigned row keeps NULL in both. Without
+    ``other_costs``, the rows carry their unrounded sums in a column of that name.
     """
-    joined = rows.join(other_costs, "shipment_id", "left")
+    joined = rows if other_costs is None else rows.join(other_costs, "shipment_id", "left")
     other = F.when(F.col("shipment_id").isNotNull(), dec(zero(round2("other_costs")), 38, 2))
     return (joined.withColumn("other_costs", other)
             .withColumn("total_cost", dec(F.col("freight") + F.col("other_costs"), 38, 2))

@@ -16,7 +16,9 @@ Ids are usually given out in order, so a batch holds recent parcels of recent
 shipments and a few old ones. All state is therefore cut by key range: keys that
 start alike share a folder, and a merge opens only the folders its own keys fall
 in. Its cost follows the size of the batch, not that of everything merged before.
-Where ids are random, every folder is opened and the results are the same.
+Where ids are random, every folder is opened and the results are the same. The
+opened deltas of all three kinds are summed in one shuffle and meet the shipments
+in one join, so that even then a merge moves each opened row once.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from .output import read_if_written
 
 # Columns of the state tables, beside their partitions ``batch`` and ``range``.
 STATE = {
-    "parcels_seen": "parcel_id string",
+    "parcels_seen": "parcel_id string, shipment_id string, weight_kg decimal(12,3), price_per_kg decimal(12,2)",
     "parcel_deltas": "shipment_id string, parcel_count bigint, total_weight decimal(22,3), freight decimal(35,5)",
     "expense_deltas": "shipment_id string, other_costs decimal(28,2)",
     "reception_deltas": "shipment_id string, reception_date date",
@@ -44,6 +46,8 @@ STATE = {
 FIRST_RANGES = 16
 # Most folders of a batch, whatever later keys look like.
 MAX_RANGES = 4096
+# What a merge needs of a parcel; the rest is never shuffled or kept.
+PARCEL_COLUMNS = ("parcel_id", "shipment_id", "weight_kg", "price_per_kg")
 # Parcels of no known shipment are summed up for one row of the table, so they stay together.
 UNASSIGNED = -1
 
@@ -72,6 +76,9 @@ class ShipmentCostMerger:
         self.shipments = shipments
         self.destinations = destinations
         self.costs = KeyedTable(spark, f"{self.root}/shipment_cost", ["shipment_id"])
+        # Only the destinations in use, for the row of parcels without a shipment: each merge needs them.
+        self.used = (shipments.select("destination_id").distinct()
+                     .withColumn("shipment_id", F.lit(None).cast("string")).persist(StorageLevel.MEMORY_AND_DISK))
 
     def _path(self, name: str, batch: int | None = None) -> str:
         base = f"{self.root}/{name}"
@@ -100,17 +107,19 @@ class ShipmentCostMerger:
     def table(self) -> DataFrame:
         return self.costs.read()
 
+    def _cost_rows(self, totals: DataFrame, unmatched: DataFrame) -> DataFrame:
+        """Rows of the cost table: for shipments with their unrounded totals, and for the parcels of no shipment."""
+        received = totals.withColumn("status", status("ship_date", "reception_date"))
+        rows = ship_ops.rounded_shipment_rows(received, self.destinations).unionByName(
+            ship_ops.rounded_unassigned_row(self.used, self.destinations, unmatched), allowMissingColumns=True)
+        return ship_ops.with_other_costs(rows)
+
     def _initialize(self) -> None:
-        none = self.spark.createDataFrame([], "shipment_id string, reception_date date")
-        no_parcels = self.spark.createDataFrame(
-            [], "shipment_id string, parcel_count bigint, total_weight decimal(22,3), "
-                "freight decimal(35,5)")
-        received = (self.shipments.join(none, "shipment_id", "left")
-                    .withColumn("status", status("ship_date", "reception_date")))
-        rows = ship_ops.rounded_shipment_rows(received, self.destinations, no_parcels).unionByName(
-            ship_ops.rounded_unassigned_row(self.shipments, self.destinations, no_parcels))
-        no_costs = self.spark.createDataFrame([], "shipment_id string, other_costs decimal(28,2)")
-        self.costs.initialize(ship_ops.with_other_costs(rows, no_costs))
+        nothing = {name: F.lit(None).cast(kind) for name, kind in (
+            ("parcel_count", "bigint"), ("total_weight", "decimal(22,3)"), ("freight", "decimal(35,5)"),
+            ("other_costs", "decimal(28,2)"), ("reception_date", "date"))}
+        no_parcels = self.spark.createDataFrame([], STATE["parcel_deltas"])
+        self.costs.initialize(self._cost_rows(self.shipments.withColumns(nothing), no_parcels))
 
     def merge(self, batch: int, parcels: DataFrame, expenses: DataFrame,
               receptions: DataFrame) -> bool:
@@ -122,31 +131,29 @@ class ShipmentCostMerger:
             self._initialize()
 
         parcel_range, shipment_range = self._range("parcel_id", parcels), self._range("shipment_id", self.shipments)
-        fresh = distinct_parcels(parcels)
+        fresh = distinct_parcels(parcels.select(*PARCEL_COLUMNS))
         if merged:
             ranges = {r[0] for r in parcels.select(parcel_range).distinct().collect()}
             fresh = fresh.join(self.opened("parcels_seen", merged, ranges).select("parcel_id"), "parcel_id", "left_anti")
-        # The batch's new parcels feed two writes; they are kept rather than
-        # deduplicated against the seen ids twice.
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+
+        def write(name: str, rows: DataFrame) -> None:
+            # Rebalanced, so that a folder gets few files and a large one is still written by several tasks.
+            (rows.hint("rebalance", F.col("range")).write.partitionBy("range").mode("overwrite")
+             .parquet(self._path(name, batch)))
+
+        # Written first and summed from there, so that the batch is deduplicated once.
+        write("parcels_seen", fresh.withColumn("range", parcel_range))
+        taken = self.spark.read.schema(STATE["parcels_seen"]).parquet(self._path("parcels_seen", batch))
         known = self.shipments.select("shipment_id", F.lit(True).alias("_known"))
         outputs = {
-            "parcels_seen": fresh.select("parcel_id", parcel_range.alias("range")),
-            "parcel_deltas": (parcel_totals(fresh, "shipment_id").join(known, "shipment_id", "left")
+            "parcel_deltas": (parcel_totals(taken, "shipment_id").join(known, "shipment_id", "left")
                               .withColumn("range", F.when(F.col("_known"), shipment_range).otherwise(UNASSIGNED)).drop("_known")),
             "expense_deltas": ship_ops.shipment_other_costs(expenses).withColumn("range", shipment_range),
             "reception_deltas": ship_ops.first_shipment_reception(receptions).withColumn("range", shipment_range),
         }
-
-        def write(name: str) -> None:
-            # Rebalanced, so that a folder gets few files and a large one is still written by several tasks.
-            (outputs[name].hint("rebalance", F.col("range")).write.partitionBy("range").mode("overwrite")
-             .parquet(self._path(name, batch)))
-
-        # The four writes are independent jobs, submitted together.
+        # The three writes are independent jobs, submitted together.
         with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-            list(pool.map(write, outputs))
-        fresh.unpersist()
+            list(pool.map(write, outputs, outputs.values()))
 
         deltas = ("parcel_deltas", "expense_deltas", "reception_deltas")
         own = None
@@ -154,30 +161,21 @@ class ShipmentCostMerger:
             part = (self.spark.read.schema(f"{STATE[name]}, range int").parquet(self._path(name, batch))
                     .where((F.col("range") != UNASSIGNED) & F.col("shipment_id").isNotNull()).select("shipment_id", "range"))
             own = part if own is None else own.unionByName(part)
-        touched = own.select("shipment_id").distinct()
         ranges = {r["range"] for r in own.select("range").distinct().collect()}
-        parcel_d, expense_d, reception_d = (self.opened(name, merged | {batch}, ranges) for name in deltas)
-
-        def totals_of(delta: DataFrame, *aggs) -> DataFrame:
-            return delta.join(touched, "shipment_id", "left_semi").groupBy("shipment_id").agg(*aggs)
-
-        per_shipment = totals_of(parcel_d, F.sum("parcel_count").alias("parcel_count"),
-                                 F.sum("total_weight").alias("total_weight"),
-                                 F.sum("freight").alias("freight"))
-        other_costs = totals_of(expense_d, F.sum("other_costs").alias("other_costs"))
-        first = totals_of(reception_d, F.min("reception_date").alias("reception_date"))
-        received = (self.shipments.join(touched, "shipment_id", "left_semi")
-                    .join(first, "shipment_id", "left")
-                    .withColumn("status", status("ship_date", "reception_date")))
-        changed = ship_ops.rounded_shipment_rows(received, self.destinations, per_shipment)
-
-        unmatched = (self.opened("parcel_deltas", merged | {batch}, {UNASSIGNED})
-                     .groupBy("shipment_id")
-                     .agg(F.sum("parcel_count").alias("parcel_count"),
-                          F.sum("total_weight").alias("total_weight"),
-                          F.sum("freight").alias("freight")))
-        unassigned = ship_ops.rounded_unassigned_row(self.shipments, self.destinations, unmatched)
-        self.costs.upsert(ship_ops.with_other_costs(changed.unionByName(unassigned), other_costs))
+        touched = own.select("shipment_id").distinct()
+        opened = None
+        for name in deltas:
+            part = self.opened(name, merged | {batch}, ranges).where(F.col("shipment_id").isNotNull())
+            opened = part if opened is None else opened.unionByName(part, allowMissingColumns=True)
+        # Hashed, not sorted: a batch touches far fewer shipments than there are deltas and shipments to look through.
+        totals = (opened.join(touched.hint("shuffle_hash"), "shipment_id", "left_semi").groupBy("shipment_id")
+                  .agg(F.sum("parcel_count").alias("parcel_count"),
+                       F.sum("total_weight").alias("total_weight"),
+                       F.sum("freight").alias("freight"),
+                       F.sum("other_costs").alias("other_costs"),
+                       F.min("reception_date").alias("reception_date")))
+        unmatched = self.opened("parcel_deltas", merged | {batch}, {UNASSIGNED})
+        self.costs.upsert(self._cost_rows(self.shipments.join(totals.hint("shuffle_hash"), "shipment_id"), unmatched))
 
         (self.spark.createDataFrame([(batch,)], "merged long").write.mode("overwrite")
          .parquet(self._path("merged", batch)))

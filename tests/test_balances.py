@@ -140,6 +140,25 @@ def test_a_merge_opens_only_the_ranges_of_its_own_keys(spark, tmp_path):
     assert sorted(map(str, merger.table().collect())) == sorted(map(str, expected.collect()))
 
 
+def test_a_merge_looks_through_the_shipments_once(spark, tmp_path, monkeypatch):
+    from freightlens.plans.incremental import ShipmentCostMerger
+
+    shipments = frame(spark, "shipments", [{"shipment_id": "s1", "destination_id": "d1"}])
+    merger = ShipmentCostMerger(spark, str(tmp_path), shipments, frame(spark, "destinations", [{"destination_id": "d1"}]))
+    upsert, plans = merger.costs.upsert, []
+
+    def noting(changes):
+        plans.append(changes._jdf.queryExecution().optimizedPlan().toString())
+        upsert(changes)
+
+    monkeypatch.setattr(merger.costs, "upsert", noting)
+    merger.merge(0, frame(spark, "parcels", lines([("a", "s1", 10), ("a", None, 5)])), frame(spark, "expenses", []), frame(spark, "receptions", []))
+    # Only the shipments have this column; what is kept of them for all merges is no scan.
+    scans = [line for line in plans[0].splitlines() if "LogicalRDD" in line and "declared_status" in line]
+    assert len(scans) == 1
+    assert {r.shipment_id: r.freight for r in merger.table().collect()} == {"s1": 10, None: 5}
+
+
 def test_month_links_and_seasons(spark):
     import datetime as dt
 
