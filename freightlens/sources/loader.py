Read each raw export once and leave its rows in place when loading

Symptom: load_raw_tables read every export twice and its results once more only to count rows, and shuffled whole tables two more times to split off conflicting rows.
Evidence: over 0.06 GB of exports it read 12.2 million rows for 4.1 million in the input and wrote 576 MB of shuffle data; 312 MB of that came from the parcels, 94 MB in each of three passes.
Fix: removing copies now also counts them, and the outputs are counted while they are written. Conflicting keys are found once and counted; up to 200,000 are broadcast, more are joined by a shuffle as before.
Effect: at 1 GB of input CPU 1593 -> 1370 s, shuffle 6.41 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 8.21 -> 4.36 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 5154 -> 3389 s, shuffle 40.33 -> 13.35 GB, spill 0.00 -> 0.00 GB, read 50.30 -> 26.41 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 805 -> 872 MB; with hot keys, at 1 GB of input CPU 1665 -> 1314 s, shuffle 6.31 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 4.31 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -12,26 +12,41 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import FREIGHT_TABLES, SCHEMAS, read_table
+from ..operators.common import join_dimension
+from .tables import FREIGHT_TABLES, read_table
 
+# How often a distinct row came in the export.
+COPIES = "_copies"
 
-def split_clean_rows(df: DataFrame, already_distinct: bool = False) -> tuple[DataFrame, DataFrame]:
+
+def shared_keys(distinct: DataFrame) -> DataFrame:
+    """The values of the first column that several distinct rows hold, each once."""
+    key = distinct.columns[0]
+    return (distinct.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key))
+
+
+def split_clean_rows(df: DataFrame, already_distinct: bool = False,
+                     conflicts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Distinct rows split into (written, quarantined) by their first column.
 
     A distinct row is written when its first column is non-NULL and no other
     distinct row has the same value; all others are quarantined. Values are
     not altered. Distinct rows treat NULL as equal to NULL.
+
+    ``conflicts`` may give the rows' ``shared_keys``, persisted, so that they
+    are found once for both parts. They are counted first: conflicts are rare,
+    and a short list of them is broadcast, which leaves the rows in place.
     """
     key = df.columns[0]
     distinct = df if already_distinct else df.distinct()
-    conflicts = (distinct.where(F.col(key).isNotNull()).groupBy(key)
-                 .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key))
-    written = distinct.where(F.col(key).isNotNull()).join(conflicts, key, "left_anti")
+    conflicts = shared_keys(distinct) if conflicts is None else conflicts
+    written = join_dimension(distinct.where(F.col(key).isNotNull()), conflicts, key, "left_anti")
     quarantined = (distinct.where(F.col(key).isNull())
-                   .unionByName(distinct.join(conflicts, key, "left_semi")))
+                   .unionByName(join_dimension(distinct, conflicts, key, "left_semi")))
     return written, quarantined
 
 
@@ -46,41 +61,33 @@ def load_raw_tables(spark: SparkSession, base_dir: str, out_dir: str,
     """
     root = out_dir.rstrip("/")
 
-    def load(name: str) -> list[DataFrame]:
+    def load(name: str) -> tuple[str, int, int, int, int]:
         raw = read_table(spark, base_dir, name)
-        # Both outputs are cut from the same distinct rows; keeping them spares
-        # a second shuffle of the whole table.
-        distinct = raw.distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        written, quarantined = split_clean_rows(distinct, already_distinct=True)
-        written.write.mode("overwrite").parquet(f"{root}/tables/{name}")
+        # Both outputs are cut from the same distinct rows. Keeping them, and how
+        # often each came, spares another pass over the export for either output and the counts.
+        distinct = (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias(COPIES))
+                    .persist(StorageLevel.MEMORY_AND_DISK))
+        conflicts = shared_keys(distinct).persist(StorageLevel.MEMORY_AND_DISK)
+        written, quarantined = split_clean_rows(distinct, already_distinct=True, conflicts=conflicts)
+        # The rows are counted while they are written.
+        counts = F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(COPIES), F.lit(0)).alias("read")
+        stored, held = Observation(), Observation()
+        (written.observe(stored, *counts).drop(COPIES)
+         .write.mode("overwrite").parquet(f"{root}/tables/{name}"))
         # The folder name carries the table name, so reading the quarantine
         # root yields (row, table_name) for every table at once.
-        (quarantined.select(F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("row"))
+        (quarantined.observe(held, *counts)
+         .select(F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("row"))
          .write.mode("overwrite").parquet(f"{root}/quarantine/table_name={name}"))
+        conflicts.unpersist()
         distinct.unpersist()
-        stored = spark.read.schema(SCHEMAS[name]).parquet(f"{root}/tables/{name}")
-        held = spark.read.parquet(f"{root}/quarantine/table_name={name}")
-        return [frame.agg(F.count(F.lit(1)).alias("n"))
-                .select(F.lit(name).alias("table_name"), F.lit(metric).alias("metric"), "n")
-                for metric, frame in (("rows_read", raw), ("rows_written", stored),
-                                      ("rows_quarantined", held))]
+        clean, set_aside = stored.get, held.get
+        return (name, clean["read"] + set_aside["read"], clean["rows"] + set_aside["rows"],
+                clean["rows"], set_aside["rows"])
 
     # The tables load independently; several are submitted at once so small
     # tables do not wait behind the large ones.
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        counts = [frame for frames in pool.map(load, tables) for frame in frames]
-    tallies = counts[0]
-    for more in counts[1:]:
-        tallies = tallies.unionByName(more)
-
-    def tally(metric: str) -> F.Column:
-        return F.max(F.when(F.col("metric") == metric, F.col("n"))).cast("bigint").alias(metric)
-
-    # Every distinct row is either written or quarantined, so their sum is the
-    # distinct count without another pass over the input.
-    report = (tallies.groupBy("table_name")
-              .agg(tally("rows_read"), tally("rows_written"), tally("rows_quarantined"))
-              .select("table_name", "rows_read",
-                      (F.col("rows_written") + F.col("rows_quarantined")).alias("rows_distinct"),
-                      "rows_written", "rows_quarantined"))
-    return report
+        report = list(pool.map(load, tables))
+    return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_distinct bigint, "
+                                         "rows_written bigint, rows_quarantined bigint")

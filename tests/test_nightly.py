@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +13,9 @@ from compare import compare, data_dir, normalized
 from freightlens.operators.reference_sql import REFERENCE_SQL
 from freightlens.plans import nightly
 from freightlens.plans.output import result_path
+from freightlens.sources import loader
 from freightlens.sources.tables import SCHEMAS, FreightTables
+from test_plans import explained
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +46,39 @@ def test_loading_twice_gives_the_same_tables(spark, base):
     assert stored.groupBy("shipment_id").count().where("count > 1").count() == 0
 
 
+def _budgets(spark, rows):
+    return spark.createDataFrame([(k, None if day is None else dt.date(2024, 1, day), Decimal(x)) for k, day, x in rows],
+                                 SCHEMAS["budgets"])
+
+
+def test_loading_reads_the_export_once_and_counts_what_it_wrote(spark, tmp_path):
+    rows = [("b1", 1, 5), ("b1", 1, 5), ("b1", 1, 5), ("b2", 2, 5), ("b2", 3, 5), ("b2", 3, 5), ("b3", None, 5),
+            ("b3", None, 5), (None, 1, 5), (None, 1, 5), (None, 2, 5), (" b1", 1, 5), ("B1", 1, 5)]
+    export, out = str(tmp_path / "export"), str(tmp_path / "out")
+    _budgets(spark, rows).write.parquet(f"{export}/budgets.parquet")
+    spark.createDataFrame([], SCHEMAS["destinations"]).write.parquet(f"{export}/destinations.parquet")
+    report = loader.load_raw_tables(spark, export, out, ("budgets", "destinations"))
+    # The next export arrives before the report is looked at.
+    _budgets(spark, [("b9", 1, 1)]).write.mode("overwrite").parquet(f"{export}/budgets.parquet")
+    assert sorted(map(tuple, report.collect())) == [("budgets", 13, 8, 4, 4), ("destinations", 0, 0, 0, 0)]
+    stored = spark.read.parquet(f"{out}/tables/budgets")
+    assert stored.columns == SCHEMAS["budgets"].names
+    assert sorted(r.budget_id for r in stored.collect()) == [" b1", "B1", "b1", "b3"]
+    held = [json.loads(r.row) for r in spark.read.parquet(f"{out}/quarantine").where("table_name = 'budgets'").collect()]
+    assert sorted((r.get("budget_id") or "", r["budget_date"]) for r in held) == [
+        ("", "2024-01-01"), ("", "2024-01-02"), ("b2", "2024-01-02"), ("b2", "2024-01-03")]
+
+
+def test_rows_stay_in_place_when_few_keys_conflict(spark):
+    rows = _budgets(spark, [("b1", 1, 5), ("b2", 2, 5), ("b2", 3, 5), (None, 1, 5)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plans = [explained(part) for part in loader.split_clean_rows(rows, already_distinct=True)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
+
+
 def test_purge_removes_only_unreferenced_old_shipments(spark, base):
     report = nightly.shipment_purge(spark, base)
     t = FreightTables(spark, base)
