@@ -49,6 +49,17 @@ class InvoiceRun(NamedTuple):
     unbilled: DataFrame
 
 
+def split_known_clients(summed: DataFrame, clients: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``summed`` whose client has an account, and the ids of the other clients.
+
+    Few clients have no account, so those are looked up once and left out. As long as
+    they fit a broadcast, the sums stay where they are. ``client_id`` is never NULL in ``summed``.
+    """
+    unknown = (summed.select("client_id").distinct()
+               .join(clients.select("client_id"), "client_id", "left_anti").checkpoint())
+    return join_dimension(summed, unknown, "client_id", "left_anti"), unknown
+
+
 def monthly_invoice_run(clients: DataFrame, parcels: DataFrame, shipments: DataFrame, packages: DataFrame,
                         containers: DataFrame, dispatches: DataFrame) -> InvoiceRun:
     """One invoice per client and month over both business lines, numbered from 1 without gaps.
@@ -67,13 +78,12 @@ def monthly_invoice_run(clients: DataFrame, parcels: DataFrame, shipments: DataF
     totals = [dec(zero(F.sum(F.when(F.col("business") == business, F.col("charge")))), 38, 5).alias(name)
               for business, name in ((WEIGHT, "weight_freight"), (CONTAINER, "container_freight"))]
     summed = complete.groupBy("client_id", "period").agg(F.count(F.lit(1)).alias("line_count"), *totals).checkpoint()
-    known = clients.select("client_id")
-    invoices = number_in_order(summed.join(known, "client_id", "left_semi"), ["period", "client_id"], "invoice_no")
+    billable, unknown = split_known_clients(summed, clients)
+    invoices = number_in_order(billable, ["period", "client_id"], "invoice_no")
     invoices = invoices.select("invoice_no", "client_id", "period", "line_count", "weight_freight", "container_freight",
                                dec(round2(F.col("weight_freight") + F.col("container_freight")), 38, 2).alias("total"))
     numbered = join_counted(complete, invoices.select("invoice_no", "client_id", "period", F.col("line_count").alias("_n")),
                             ["client_id", "period"], "line_id")
-    unknown = summed.select("client_id").distinct().join(known, "client_id", "left_anti")
     unbilled = (lines.withColumn("reason", reason).where(F.col("reason").isNotNull())
                 .unionByName(join_dimension(complete, unknown, "client_id", "inner").withColumn("reason", F.lit("UNKNOWN CLIENT"))))
     columns = ["business", "line_id", "client_id", "period", "charge"]

@@ -6,11 +6,14 @@ from collections import defaultdict
 from decimal import Decimal
 
 from compare import data_dir
+from freightlens.operators.billing import split_known_clients
 from freightlens.operators.common import join_counted, left_join_lookup, number_in_order
 from freightlens.operators.settlement import settle_in_order
 from freightlens.plans import audits, billing, reports
 from freightlens.plans.output import result_path
+from freightlens.session import ensure_checkpoint_dir
 from freightlens.sources.tables import FreightTables
+from test_plans import explained
 
 
 def test_settlement_equals_a_queue(spark):
@@ -51,6 +54,21 @@ def test_every_line_is_billed_once_or_set_aside(spark):
     assert all(sums[n] == r.weight_freight + r.container_freight for n, r in invoices.items())
 
 
+def test_sums_stay_in_place_when_few_clients_are_unknown(spark):
+    ensure_checkpoint_dir(spark)
+    summed = spark.createDataFrame([("c1", 1), ("c1", 2), ("c2", 3), ("C1", 4), ("c1 ", 5), ("c4", 6)], "client_id string, n int")
+    clients = spark.createDataFrame([("c1",), ("c1",), (None,), ("c4",), ("c5",)], "client_id string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        known, unknown = split_known_clients(summed, clients)
+        plan = explained(known)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(r.n for r in known.collect()) == [1, 2, 6]
+    assert sorted(r.client_id for r in unknown.collect()) == ["C1", "c1 ", "c2"]
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_repaired_tables_need_no_repair(spark):
     base = data_dir("odd")
     first = audits.repair_reference_codes(spark, base).collect()
