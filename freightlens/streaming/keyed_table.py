@@ -37,7 +37,8 @@ class KeyedTable:
         written = read_if_written(self.spark, f"{self.path}/log", LOG_SCHEMA)
         if written is None:
             return []
-        log = written.orderBy("version").collect()
+        # All of the log comes here anyway; sorting it in Spark would read it twice and shuffle it.
+        log = sorted(written.collect(), key=lambda part: part.version)
         start = max((i for i, part in enumerate(log) if part.whole), default=0)
         return log[start:]
 

@@ -95,6 +95,20 @@ def test_upsert_that_stops_at_any_moment(spark, tmp_path, monkeypatch):
         assert sorted(map(str, table.read().collect())) == sorted(f"Row(k={k}, v={v!r})" for k, v in expected.items())
 
 
+def test_log_is_read_by_one_job(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    for value in range(12):
+        table.upsert(spark.createDataFrame([(1, value)], "k int, v int"))
+    spark.sparkContext.setJobGroup("log", "reading the log")
+    try:
+        assert table.exists()
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("log")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 1
+    assert [tuple(r) for r in table.read().collect()] == [(1, 11)]
+
+
 @pytest.mark.parametrize("order", list(itertools.permutations(range(3)))[1::2])
 def test_batches_merge_in_any_order(spark, tmp_path, order):
     from freightlens.plans.incremental import ShipmentCostMerger
